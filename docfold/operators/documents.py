@@ -35,7 +35,9 @@ DOCUMENT_COLUMNS = SCALARS + [
 
 WIDE_COLUMNS = SCALARS + ["person_id", "person_name", "role", "genre_id", "genre"]
 
-EMPTY_REFS = F.array().cast(REF_ARRAY)
+def empty_refs() -> Column:
+    """An empty array of {id, name} structs."""
+    return F.array().cast(REF_ARRAY)
 
 
 def person_names(person: DataFrame) -> DataFrame:
@@ -165,7 +167,7 @@ def _assemble(films: DataFrame, people: DataFrame | None, genres: DataFrame | No
         out = out.join(genres.withColumnRenamed("film_work_id", "id"), "id", "left")
     cols = {}
     for refs in ("genre", "actors", "writers", "directors"):
-        cols[refs] = F.coalesce(F.col(refs), EMPTY_REFS) if refs in out.columns else EMPTY_REFS
+        cols[refs] = F.coalesce(F.col(refs), empty_refs()) if refs in out.columns else empty_refs()
     out = out.select(*SCALARS, *[c.alias(n) for n, c in cols.items()])
     return out.select(
         *SCALARS,

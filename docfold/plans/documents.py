@@ -31,7 +31,7 @@ def film_genres(spark: SparkSession, root: str) -> DataFrame:
     return (
         catalog.film.select("id")
         .join(docs.genre_refs(catalog).withColumnRenamed("film_work_id", "id"), "id", "left")
-        .select("id", F.coalesce("genre", docs.EMPTY_REFS).alias("genre"))
+        .select("id", F.coalesce("genre", docs.empty_refs()).alias("genre"))
     )
 
 
@@ -41,7 +41,7 @@ def _people(spark: SparkSession, root: str, dedupe: str) -> DataFrame:
     return (
         catalog.film.select("id")
         .join(people.withColumnRenamed("film_work_id", "id"), "id", "left")
-        .select("id", *[F.coalesce(f"{r}s", docs.EMPTY_REFS).alias(f"{r}s") for r in docs.ROLES])
+        .select("id", *[F.coalesce(f"{r}s", docs.empty_refs()).alias(f"{r}s") for r in docs.ROLES])
     )
 
 

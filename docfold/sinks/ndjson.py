@@ -49,29 +49,28 @@ def read_ndjson(spark: SparkSession, path: str) -> DataFrame:
 
     with_ops = lines.select("lines", F.transform("lines", op_of).alias("ops"))
     ops, text = F.col("ops"), F.col("lines")
+
+    def entry(line, i):
+        op = F.get(ops, i)
+        meta = F.element_at(F.from_json(line, ACTION_LINE), op)
+        return F.struct(
+            op.alias("op"),
+            meta["_index"].alias("index"),
+            meta["_id"].alias("id"),
+            line.alias("action"),
+            F.when(op.isin(*WITH_DOCUMENT), F.get(text, i + 1)).alias("source"),
+            F.get(ops, i - 1).alias("prev"),
+        )
+
+    # Every output field is computed inside the lambda, so the exploded struct
+    # holds plain fields only. A line right after an action that owns a
+    # document is that document, whatever it looks like.
     entries = with_ops.select(
         F.explode(
             F.filter(
-                F.transform(
-                    "lines",
-                    lambda line, i: F.struct(
-                        F.get(ops, i).alias("op"),
-                        line.alias("action"),
-                        F.get(ops, i - 1).alias("prev"),
-                        F.get(text, i + 1).alias("next"),
-                    ),
-                ),
-                # A line right after an action that owns a document is that
-                # document, whatever it looks like.
+                F.transform("lines", entry),
                 lambda e: e["op"].isNotNull() & ~F.coalesce(e["prev"].isin(*WITH_DOCUMENT), F.lit(False)),
             )
         ).alias("e")
     )
-    meta = F.from_json("e.action", ACTION_LINE)
-    return entries.select(
-        F.col("e.op").alias("op"),
-        meta[F.col("e.op")]["_index"].alias("index"),
-        meta[F.col("e.op")]["_id"].alias("id"),
-        F.col("e.action").alias("action"),
-        F.when(F.col("e.op").isin(*WITH_DOCUMENT), F.col("e.next")).alias("source"),
-    )
+    return entries.select("e.op", "e.index", "e.id", "e.action", "e.source")
