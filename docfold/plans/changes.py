@@ -8,6 +8,7 @@ from docfold.catalog import Catalog
 from docfold.operators import bulk, changes
 from docfold.operators import documents as docs
 from docfold.operators.changes import DEFAULT_MARK, Mark
+from docfold.session import materialize
 
 DEFAULT_INDEX = "movie_test"
 
@@ -73,15 +74,19 @@ def high_water_marks(spark: SparkSession, root: str, mark: Mark = DEFAULT_MARK)
 
 
 def delta_documents(catalog: Catalog, mark: dict[str, Mark] | Mark, until=None, extra_ids: DataFrame | None = None) -> DataFrame:
-    """Index-form documents of every affected film, built from all its current links."""
-    affected = changes.affected_films(catalog, mark, until=until, extra_ids=extra_ids).select("id")
+    """Index-form documents of every affected film, built from all its current links.
+
+    The affected ids are computed once into the shared checkpoint folder:
+    three semi joins (films, credits, genre links) read them.
+    """
+    affected = materialize(changes.affected_films(catalog, mark, until=until, extra_ids=extra_ids).select("id"))
     return docs.to_index_form(docs.build_documents(catalog.scoped(affected)))
 
 
 def scoped_wide_rows(spark: SparkSession, root: str, mark: Mark = DEFAULT_MARK) -> DataFrame:
     """Wide rows of only the affected films, with all their links."""
     catalog = Catalog.read(spark, root)
-    return docs.wide_rows(catalog.scoped(changes.affected_films(catalog, mark).select("id")))
+    return docs.wide_rows(catalog.scoped(materialize(changes.affected_films(catalog, mark).select("id"))))
 
 
 def sync_delta(spark: SparkSession, root: str, mark: Mark = DEFAULT_MARK) -> DataFrame:
