@@ -104,11 +104,13 @@ def sync_incremental(
         delta = delta_documents(catalog, lower, until=upper, extra_ids=extra_ids)
     tables = {DELTA: store.stage(DELTA, delta)}
     staged = store.spark.read.schema(INDEX_DOCUMENT).parquet(tables[DELTA])
+    writes = {}
     if not staged.isEmpty():
-        tables[MOVIES] = store.stage(MOVIES, ix.upsert(store.read(MOVIES, INDEX_DOCUMENT), staged))
+        writes[MOVIES] = ix.upsert(store.read(MOVIES, INDEX_DOCUMENT), staged)
     if refresh_lookups:
-        tables[GENRES] = store.stage(GENRES, genre_lookup(catalog))
-        tables[PERSONS] = store.stage(PERSONS, person_lookup(catalog))
+        writes[GENRES] = genre_lookup(catalog)
+        writes[PERSONS] = person_lookup(catalog)
+    tables.update(store.stage_all(writes))
     return store.commit(tables, marks=upper, note="incremental")
 
 
@@ -153,8 +155,7 @@ def reconcile(
 def refresh_lookups(store: IndexStore, catalog: Catalog) -> int:
     """Rewrite the genre and person lookup indexes in full; return the seq."""
     return store.commit(
-        {GENRES: store.stage(GENRES, genre_lookup(catalog)), PERSONS: store.stage(PERSONS, person_lookup(catalog))},
-        note="lookups",
+        store.stage_all({GENRES: genre_lookup(catalog), PERSONS: person_lookup(catalog)}), note="lookups"
     )
 
 
