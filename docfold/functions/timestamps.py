@@ -36,7 +36,7 @@ def timestamp_text(c: Column | str) -> Column:
 # one to six digits, then an optional '+HH:MM' or '-HH:MM' offset.
 CHECKPOINT_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)"
-    r"(?:([+-])([01]\d|2[0-3]):([0-5]\d))?$"
+    r"(?:([+-])(\d{2}):(\d{2}))?$"
 )
 
 

@@ -85,7 +85,7 @@ LEFT JOIN (SELECT scan_id, count(DISTINCT id) AS ids_seen FROM hits GROUP BY sca
 GROUP BY s.scan_id
 """
 
-_PATTERN = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(?:([+-])([01]\d|2[0-3]):([0-5]\d))?$"
+_PATTERN = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(?:([+-])(\d{2}):(\d{2}))?$"
 
 
 def _instant(col: str) -> str:

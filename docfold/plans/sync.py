@@ -23,6 +23,7 @@ from docfold.sinks.bulk_send import SpoolSender, send_bulk
 from docfold.sinks.ndjson import read_ndjson, write_ndjson
 from docfold.sinks.store import IndexStore
 from docfold.sources.schemas import INDEX_DOCUMENT
+from docfold.sources.sync_state import last_committed_mark
 from docfold.sources.tables import table_path
 
 MOVIES = "movies"
@@ -54,6 +55,22 @@ def person_lookup(catalog: Catalog) -> DataFrame:
     return docs.person_names(catalog.person).select("id", F.col("label").alias("name")).distinct()
 
 
+def resume_marks(store: IndexStore, state_log: DataFrame | None = None) -> dict[str, dt.datetime] | None:
+    """Where the next incremental run starts: the store's committed marks.
+
+    Before this store's first commit, the last finished checkpoint of an
+    earlier sync job's state log (``state_log``, rows like ``sync_state``)
+    serves as the mark of every source. None means a full load.
+    """
+    marks = store.marks()
+    if marks or state_log is None:
+        return marks
+    row = last_committed_mark(state_log).first()
+    if row is None or row["mark"] is None:
+        return None
+    return {source: row["mark"] for source in SOURCES}
+
+
 def rebuild_index(store: IndexStore, catalog: Catalog) -> int:
     """Rebuild every film's document and upsert all of them; return the commit seq.
 
@@ -73,11 +90,13 @@ def sync_incremental(
     lookback: dt.timedelta = dt.timedelta(0),
     extra_ids: DataFrame | None = None,
     refresh_lookups: bool = True,
+    state_log: DataFrame | None = None,
 ) -> int:
     """Rebuild and upsert the films changed since the mark; advance the marks; return the seq.
 
     The mark is ``mark`` when given (one for all sources or one per source),
-    else the store's committed marks; with neither, the run is a full load.
+    else the store's committed marks, else the last finished checkpoint of
+    ``state_log``; with none of them, the run is a full load.
     The new upper marks are fixed before the changes are read, and changes
     are taken in (mark - lookback, upper], so rows committed while the run is
     going wait for the next run. The delta is written once and read back, so
@@ -87,7 +106,7 @@ def sync_incremental(
     and a rerun gives the same index.
     """
     if mark is None:
-        marks = store.marks()
+        marks = resume_marks(store, state_log)
     elif isinstance(mark, dict):
         marks = dict(mark)
     else:
@@ -97,8 +116,6 @@ def sync_incremental(
     upper = collect_marks(changes.high_water_marks(catalog, marks))
     if marks is None:
         delta = docs.to_index_form(docs.build_documents(catalog))
-        if extra_ids is not None:
-            extra_ids = None
     else:
         lower = {s: (m if isinstance(m, dt.datetime) else dt.datetime.fromisoformat(str(m))) - lookback for s, m in marks.items()}
         delta = delta_documents(catalog, lower, until=upper, extra_ids=extra_ids)

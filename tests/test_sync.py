@@ -117,3 +117,23 @@ def test_reconcile_refuses_empty_source(spark, scratch, catalogs):
     assert store.latest() is None
     reconcile(store, empty, allow_empty_source=True)
     assert store.read(MOVIES, INDEX_DOCUMENT).count() == 0
+
+
+def test_resume_marks_from_state_log(spark, scratch, catalogs):
+    _, after, seed = catalogs
+    from docfold.plans.sync import resume_marks
+    from docfold.sources.schemas import SYNC_STATE
+
+    # A made-up state log of an earlier job: run 1 finished, run 2 stopped midway.
+    log = spark.createDataFrame(
+        [(1, 1, dt.datetime(2021, 2, 1, 0, 0), None, True),
+         (2, 1, dt.datetime(2021, 2, 1, 0, 1), "2021-02-01 03:01:00+03:00", False),
+         (3, 2, dt.datetime(2021, 2, 2, 0, 0), "2021-02-01 03:01:00+03:00", True)],
+        SYNC_STATE,
+    )
+    store = IndexStore(spark, os.path.join(scratch, "resume"), seeds={MOVIES: seed})
+    assert resume_marks(store) is None
+    marks = resume_marks(store, log)
+    assert marks == {s: dt.datetime(2021, 2, 1, 0, 1) for s in ("film_work", "person", "genre")}
+    sync_incremental(store, after, mark=marks)
+    assert resume_marks(store, log)["film_work"] == LATER
