@@ -61,6 +61,30 @@ def page(index: DataFrame, page_no: int = 2, size: int = 15) -> DataFrame:
     )
 
 
+def page_after(index: DataFrame, after_created: str | None, after_id: str | None, size: int = 15) -> DataFrame:
+    """``id, created``: the next ``size`` documents after a (created, id) position.
+
+    Keyset paging: each page filters past the last position of the previous
+    one and takes a top-k of ``size``, so a page deep into the index costs
+    the same as the first. ``after_created=None`` with ``after_id=None``
+    starts at the beginning; positions with unreadable ``created`` sort last.
+    """
+    ts = F.col("created").try_cast("timestamp_ntz")
+    keyed = index.select("id", "created", ts.alias("_ts"))
+    if after_id is not None:
+        after_ts = F.lit(after_created).try_cast("timestamp_ntz") if after_created is not None else F.lit(None).cast("timestamp_ntz")
+        later = F.when(
+            after_ts.isNull(),
+            F.col("_ts").isNull() & (F.col("id") > F.lit(after_id)),
+        ).otherwise(
+            F.col("_ts").isNull()
+            | (F.col("_ts") > after_ts)
+            | ((F.col("_ts") == after_ts) & (F.col("id") > F.lit(after_id)))
+        )
+        keyed = keyed.where(later)
+    return keyed.orderBy(F.col("_ts").asc_nulls_last(), F.col("id").asc()).limit(size).select("id", "created")
+
+
 ARRAY_FIELDS = {"genre", "actors_names", "actors", "writers_names", "writers", "directors", "directors_names"}
 
 
