@@ -273,3 +273,26 @@ def live_index_ids(spark: SparkSession, root: str) -> DataFrame:
     """All document ids of the current film index version, the whole index, no hit cap."""
     store = _store(spark, root, "live_index_ids")
     return ix.distinct_ids(store.read(MOVIES, INDEX_DOCUMENT))
+
+
+def sync_bulk_files(
+    spark: SparkSession,
+    root: str,
+    mark: Mark = DEFAULT_MARK,
+    index_name: str = DEFAULT_INDEX,
+    max_actions_per_file: int = 10_000,
+) -> DataFrame:
+    """What one incremental run sends to a live index, as NDJSON files read back.
+
+    Upserts of every film affected since the mark, then deletes of every
+    index document whose film is gone, in files of at most
+    ``max_actions_per_file`` actions. Columns ``op, index, id, action, source``.
+    """
+    path = f"{run_dir(spark, 'sync_bulk_files')}/ndjson"
+    catalog = Catalog.read(spark, root)
+    upserts = bulk.upsert_actions(delta_documents(catalog, mark), index_name)
+    index = spark.read.schema(INDEX_DOCUMENT).parquet(table_path(root, "film_index"))
+    deletes = bulk.delete_actions(ix.stale_ids(index.select("id"), catalog.film.select("id")), index_name)
+    actions = upserts.unionByName(deletes.withColumn("source", F.lit(None).cast("string")))
+    write_ndjson(actions, path, max_actions_per_file)
+    return read_ndjson(spark, path)

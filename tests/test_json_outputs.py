@@ -82,3 +82,13 @@ def test_lookup_upsert_actions(spark, root):
     genre_rows = [r for r in rows if r["index"] == "genre"]
     assert len(genre_rows) == 36
     assert all(json.loads(r.action) == {"index": {"_index": r["index"], "_id": r.id}} for r in rows)
+
+
+def test_sync_bulk_files(spark, root):
+    rows = sync.sync_bulk_files(spark, root, max_actions_per_file=50).collect()
+    upserts = {r.id: json.loads(r.source) for r in changes.bulk_upsert_actions(spark, root).collect()}
+    deletes = {r.id for r in sync.bulk_delete_actions(spark, root).collect()}
+    assert {r.id: json.loads(r.source) for r in rows if r.op == "index"} == upserts
+    assert {r.id for r in rows if r.op == "delete"} == deletes
+    assert all(r.source is None for r in rows if r.op == "delete")
+    assert len(rows) == len(upserts) + len(deletes)
