@@ -8,14 +8,14 @@ aggregation); namesakes are collapsed with higher-order array functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docfold.catalog import Catalog
 from docfold.functions.json import json_object
 from docfold.functions.names import full_name, person_label, trim_unicode
 from docfold.functions.timestamps import timestamp_text
-from docfold.sources.schemas import NAME_ARRAY, REF_ARRAY
+from docfold.sources.schemas import REF_ARRAY
 
 # The three credit roles a document carries; role text must match exactly.
 ROLES = ("actor", "writer", "director")

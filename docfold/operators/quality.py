@@ -12,16 +12,22 @@ from docfold.operators.documents import ROLES, named_credits
 def films_without_credits(catalog: Catalog) -> DataFrame:
     """``id, credit_links``: films whose documents carry no actor, writer or director.
 
-    Counting credits (exact role, existing person with both name parts) are
-    flagged per link; one aggregation per film gives both the link count
-    and whether any link counts.
+    Each credit link is flagged as counting (exact role, existing person with
+    both name parts) by one left join to the persons; one aggregation per
+    film then gives both the link count and whether any link counts.
     """
-    counting = named_credits(catalog).select("link_id", F.lit(True).alias("_counts"))
+    named = catalog.person.select(
+        F.col("id").alias("person_id"),
+        (F.col("first_name").isNotNull() & F.col("last_name").isNotNull()).alias("_named"),
+    )
     per_film = (
-        catalog.person_film.select(F.col("id").alias("link_id"), "film_work_id")
-        .join(counting, "link_id", "left")
+        catalog.person_film.select("film_work_id", "person_id", "role")
+        .join(named, "person_id", "left")
         .groupBy("film_work_id")
-        .agg(F.count("*").alias("credit_links"), F.bool_or("_counts").alias("_any"))
+        .agg(
+            F.count("*").alias("credit_links"),
+            F.bool_or(F.col("role").isin(list(ROLES)) & F.coalesce(F.col("_named"), F.lit(False))).alias("_any"),
+        )
     )
     return (
         catalog.film.select("id")

@@ -3,7 +3,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from docfold.functions import bulk_action, checkpoint_instant, full_name, json_object, person_label, timestamp_text, trim_unicode
 from docfold.functions.names import UNICODE_WHITESPACE
@@ -66,4 +65,3 @@ def test_json_keeps_nulls(spark):
     row = df.select(json_object("id", "description", "rating").alias("j"), bulk_action("index", "m", "id").alias("a")).first()
     assert json.loads(row.j) == {"id": "x", "description": None, "rating": 7.5}
     assert json.loads(row.a) == {"index": {"_index": "m", "_id": "x"}}
-    assert F is not None
