@@ -7,7 +7,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docfold.sources.tables import read_table
+from docfold.sources.schemas import TABLES
+from docfold.sources.tables import read_jdbc, read_table
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,51 @@ class Catalog:
             genre_film=read_table(spark, root, "genre_film_work"),
         )
 
+    @classmethod
+    def from_jdbc(
+        cls,
+        spark: SparkSession,
+        url: str,
+        properties: dict[str, str] | None = None,
+        tables: dict[str, str] | None = None,
+        partition_column: str = "created",
+        bounds: tuple[str, str] | None = None,
+        num_partitions: int = 1,
+    ) -> "Catalog":
+        """Read the five tables from a relational database over JDBC.
+
+        ``tables`` maps catalog names (film_work, person, genre,
+        person_film_work, genre_film_work) to database table names. With
+        ``bounds`` each table is read by ``num_partitions`` parallel range
+        queries on ``partition_column`` (ids are text, so a timestamp column
+        such as ``created`` serves); filters applied later, such as
+        ``modified > mark``, are pushed into every query.
+        """
+        names = {n: n for n in ("film_work", "person", "genre", "person_film_work", "genre_film_work")}
+        names.update(tables or {})
+
+        def load(name: str) -> DataFrame:
+            lower, upper = bounds if bounds else (None, None)
+            return read_jdbc(
+                spark,
+                url,
+                names[name],
+                TABLES[name],
+                partition_column=partition_column if bounds else None,
+                lower_bound=lower,
+                upper_bound=upper,
+                num_partitions=num_partitions,
+                properties=properties,
+            )
+
+        return cls(
+            film=load("film_work"),
+            person=load("person"),
+            genre=load("genre"),
+            person_film=load("person_film_work"),
+            genre_film=load("genre_film_work"),
+        )
+
     def scoped(self, film_ids: DataFrame) -> "Catalog":
         """The catalog restricted to the films in ``film_ids`` (one ``id`` column).
 

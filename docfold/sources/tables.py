@@ -20,11 +20,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select and cast ``df`` to ``schema``; missing nullable columns become null."""
-    present = set(df.columns)
+    """Select and cast ``df`` to ``schema``; names match case-insensitively (databases
+    often fold unquoted names to upper case), and missing columns become null."""
+    present = {c.lower(): c for c in df.columns}
     return df.select(
         [
-            (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+            (F.col(present[f.name.lower()]) if f.name.lower() in present else F.lit(None))
+            .cast(f.dataType)
+            .alias(f.name)
             for f in schema.fields
         ]
     )

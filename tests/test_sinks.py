@@ -72,3 +72,52 @@ def test_jdbc_partitioned_read(spark):
     assert df.rdd.getNumPartitions() == 4
     assert df.schema == PERSON
     assert sorted(r.id for r in df.collect()) == sorted(r[0] for r in rows)
+
+
+def _load_derby(spark, url, rows):
+    """Create and fill tables in an in-process Derby database through plain JDBC."""
+    from tests.golden import SCHEMAS
+
+    jvm = spark.sparkContext._jvm
+    conn = jvm.java.sql.DriverManager.getConnection(url)
+    types = {"string": "VARCHAR(2000)", "double": "DOUBLE", "timestamp[us]": "TIMESTAMP"}
+    try:
+        for name, table_rows in rows.items():
+            if name not in ("film_work", "person", "genre", "person_film_work", "genre_film_work"):
+                continue
+            fields = SCHEMAS[name]
+            columns = ", ".join(f"{f.name} {types[str(f.type)]}" for f in fields)
+            conn.createStatement().execute(f"CREATE TABLE {name.upper()} ({columns})")
+            marks = ", ".join("?" for _ in fields)
+            insert = conn.prepareStatement(f"INSERT INTO {name.upper()} VALUES ({marks})")
+            for row in table_rows:
+                for i, f in enumerate(fields, start=1):
+                    value = row[f.name]
+                    if value is None:
+                        insert.setNull(i, {"string": 12, "double": 8, "timestamp[us]": 93}[str(f.type)])
+                    elif str(f.type) == "string":
+                        insert.setString(i, value)
+                    elif str(f.type) == "double":
+                        insert.setDouble(i, float(value))
+                    else:
+                        insert.setTimestamp(i, jvm.java.sql.Timestamp.valueOf(value.isoformat(sep=" ")))
+                insert.executeUpdate()
+    finally:
+        conn.close()
+
+
+def test_catalog_from_jdbc_gives_the_same_documents(spark, scratch):
+    from tests.golden import ROWS
+
+    root = write_catalog(os.path.join(scratch, "cat"))
+    url = "jdbc:derby:memory:docfold_catalog;create=true"
+    _load_derby(spark, url, ROWS)
+    names = ("film_work", "person", "genre", "person_film_work", "genre_film_work")
+    catalog = Catalog.from_jdbc(
+        spark, url, tables={n: n.upper() for n in names},
+        bounds=("2020-01-01 00:00:00", "2021-03-01 00:00:00"), num_partitions=3,
+    )
+    assert catalog.person_film.rdd.getNumPartitions() == 3
+    from_jdbc = sorted(docs.build_documents(catalog).collect())
+    from_parquet = sorted(docs.build_documents(Catalog.read(spark, root)).collect())
+    assert from_jdbc == from_parquet
