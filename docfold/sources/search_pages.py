@@ -50,27 +50,32 @@ def search_hits(pages: DataFrame) -> DataFrame:
 
 
 def search_totals(pages: DataFrame) -> DataFrame:
-    """``scan_id, pages, failed_pages, reported_total, ids_seen``: completeness of each read."""
-    per_page = parse_pages(pages).groupBy("scan_id", "page_id").agg(
-        F.bool_or("readable").alias("ok"),
-        F.max(F.when(F.col("readable"), F.col("total"))).alias("total"),
-    )
-    per_scan = per_page.groupBy("scan_id").agg(
-        F.count("*").alias("pages"),
-        F.count(F.when(~F.col("ok"), True)).alias("failed_pages"),
-        F.max("total").alias("reported_total"),
+    """``scan_id, pages, failed_pages, reported_total, ids_seen``: completeness of each read.
+
+    Bodies are parsed once; each page row carries the ids of its hits
+    (none when unreadable), and one aggregation per read counts pages,
+    readable pages and distinct ids. The distinct counts are spread over
+    (read, value) before the final per-read step, so one read holding a
+    large share of all pages still splits across tasks.
+    """
+    parsed = parse_pages(pages)
+    rows = parsed.select(
+        "scan_id",
+        "page_id",
+        "readable",
+        "total",
+        F.explode_outer(F.when(F.col("readable"), F.col("_body.hits.hits._id"))).alias("id"),
     )
-    seen = (
-        page_hits(pages)
-        .select("scan_id", "id")
-        .distinct()
-        .groupBy("scan_id")
-        .agg(F.count("id").alias("ids_seen"))
+    counted = rows.groupBy("scan_id").agg(
+        F.count_distinct("page_id").alias("pages"),
+        F.count_distinct(F.when(F.col("readable"), F.col("page_id"))).alias("_readable_pages"),
+        F.max(F.when(F.col("readable"), F.col("total"))).alias("reported_total"),
+        F.count_distinct("id").alias("ids_seen"),
     )
-    return per_scan.join(seen, "scan_id", "left").select(
+    return counted.select(
         "scan_id",
         "pages",
-        "failed_pages",
+        (F.col("pages") - F.col("_readable_pages")).alias("failed_pages"),
         "reported_total",
-        F.coalesce(F.col("ids_seen"), F.lit(0)).cast("bigint").alias("ids_seen"),
+        "ids_seen",
     )
