@@ -91,14 +91,20 @@ def send_bulk(
     index_name: str,
     max_actions: int = 500,
     max_bytes: int = 5_000_000,
+    parallelism: int | None = None,
 ) -> DataFrame:
     """Send ``actions`` (``action`` and optional ``source``) in bounded bodies; one row per body.
 
+    Each partition sends its bodies one after another, so the number of
+    partitions is the number of concurrent requests; ``parallelism``
+    repartitions the actions to bound it to what the service can take.
     ``response_id`` is (partition << 32) + body number, stable across retries
     of a task; ``body`` is the service's response text.
     """
     if max_actions <= 0 or max_bytes <= 0:
         raise ValueError("max_actions and max_bytes must be positive")
+    if parallelism is not None:
+        actions = actions.repartition(parallelism)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part = TaskContext.get().partitionId()
