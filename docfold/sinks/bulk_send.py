@@ -18,12 +18,18 @@ import urllib.request
 import uuid
 from collections.abc import Callable, Iterator
 
+import sys
+
 import pandas as pd
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 
 from docfold.operators.bulk import ndjson_lines
 
+# The batching code and the senders run in Python workers, which need not have
+# this package installed: ship this module's code with each task by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SENT_SCHEMA = "response_id bigint, sent_at timestamp_ntz, index_name string, actions int, bytes bigint, body string"
 
 Sender = Callable[[bytes], str]

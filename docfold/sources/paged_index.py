@@ -9,11 +9,17 @@ its own slice.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+# The paging loop runs in Python workers, which need not have this package
+# installed: ship this module's code with each task by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # fetch(slice_id, slices, after) -> (ids of the next page, position to pass next, or None when done)
 PageFetcher = Callable[[int, int, object], tuple[list[str], object]]
 
