@@ -37,6 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--lookback-minutes", type=float, default=0.0, help="re-read this much before the mark")
     sync.add_argument("--state-log", help="saved state log of an earlier sync job, used before the first commit")
     sync.add_argument("--no-lookups", action="store_true", help="do not rewrite the genre and person indexes")
+    sync.add_argument("--track-links", action="store_true", help="also rebuild films whose links were added or removed")
 
     rebuild = jobs.add_parser("rebuild", help="rebuild and upsert every film's document")
     common(rebuild)
@@ -75,6 +76,7 @@ def main(argv: list[str] | None = None) -> str:
                 lookback=dt.timedelta(minutes=args.lookback_minutes),
                 refresh_lookups=not args.no_lookups,
                 state_log=state_log,
+                track_links=args.track_links,
             )
         elif args.job == "rebuild":
             seq = rebuild_index(store, catalog)

@@ -224,3 +224,52 @@ def high_water_marks(catalog: Catalog, marks: dict[str, Mark | None] | Mark | No
         row = rows.agg(high.alias("high_water")).select(F.lit(source).alias("source"), "high_water")
         out = row if out is None else out.unionByName(row)
     return out
+
+
+LINK_KEYS = ["kind", "film_work_id", "target_id", "role", "target_exists"]
+
+
+def link_keys(catalog: Catalog) -> DataFrame:
+    """The distinct links as keys: ``kind, film_work_id, target_id, role, target_exists``.
+
+    A snapshot of these, kept by each run, lets the next run find films
+    whose links were added or removed, and links whose person or genre was
+    deleted: changes that move no edit time.
+    """
+    people = catalog.person.select(F.col("id").alias("target_id"), F.lit(True).alias("_exists"))
+    genres = catalog.genre.select(F.col("id").alias("target_id"), F.lit(True).alias("_exists"))
+    credits = (
+        catalog.person_film.select(
+            F.lit("credit").alias("kind"), "film_work_id", F.col("person_id").alias("target_id"), "role"
+        )
+        .join(people, "target_id", "left")
+    )
+    genre_links = (
+        catalog.genre_film.select(
+            F.lit("genre").alias("kind"),
+            "film_work_id",
+            F.col("genre_id").alias("target_id"),
+            F.lit(None).cast("string").alias("role"),
+        )
+        .join(genres, "target_id", "left")
+    )
+    return (
+        credits.unionByName(genre_links)
+        .select(
+            "kind", "film_work_id", "target_id", "role",
+            F.coalesce(F.col("_exists"), F.lit(False)).alias("target_exists"),
+        )
+        .distinct()
+    )
+
+
+def films_with_changed_links(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """``id``: films with a link key in one snapshot but not the other (null roles match)."""
+
+    def missing(a: DataFrame, b: DataFrame) -> DataFrame:
+        cond = [a[k].eqNullSafe(b[k]) for k in LINK_KEYS]
+        return a.join(b, cond, "left_anti").select(F.col("film_work_id").alias("id"))
+
+    prev = previous.select(*LINK_KEYS)
+    cur = current.select(*LINK_KEYS)
+    return missing(cur, prev).unionByName(missing(prev, cur)).distinct()

@@ -30,6 +30,7 @@ MOVIES = "movies"
 GENRES = "genre"
 PERSONS = "person"
 DELTA = "movies_delta"
+LINKS = "link_keys"
 
 SOURCES = ("film_work", "person", "genre")
 
@@ -91,6 +92,7 @@ def sync_incremental(
     extra_ids: DataFrame | None = None,
     refresh_lookups: bool = True,
     state_log: DataFrame | None = None,
+    track_links: bool = False,
 ) -> int:
     """Rebuild and upsert the films changed since the mark; advance the marks; return the seq.
 
@@ -104,6 +106,11 @@ def sync_incremental(
     film index version as it is. Lookup indexes are rewritten in full. The
     commit comes last: a run stopped before it leaves the previous state,
     and a rerun gives the same index.
+
+    With ``track_links`` the run keeps a snapshot of the link keys and
+    rebuilds, as well, the films whose links were added or removed since the
+    previous snapshot, or whose linked person or genre was deleted: changes
+    that move no edit time. It costs one scan of the link tables per run.
     """
     if mark is None:
         marks = resume_marks(store, state_log)
@@ -114,12 +121,21 @@ def sync_incremental(
     if marks is not None and any(marks.get(s) is None for s in SOURCES):
         marks = None
     upper = collect_marks(changes.high_water_marks(catalog, marks))
+    tables: dict[str, str] = {}
+    if track_links:
+        previous_links = store.table_path(LINKS)
+        tables[LINKS] = store.stage(LINKS, changes.link_keys(catalog))
+        if previous_links is not None:
+            moved = changes.films_with_changed_links(
+                store.spark.read.parquet(previous_links), store.spark.read.parquet(tables[LINKS])
+            )
+            extra_ids = moved if extra_ids is None else extra_ids.select("id").unionByName(moved)
     if marks is None:
         delta = docs.to_index_form(docs.build_documents(catalog))
     else:
         lower = {s: (m if isinstance(m, dt.datetime) else dt.datetime.fromisoformat(str(m))) - lookback for s, m in marks.items()}
         delta = delta_documents(catalog, lower, until=upper, extra_ids=extra_ids)
-    tables = {DELTA: store.stage(DELTA, delta)}
+    tables[DELTA] = store.stage(DELTA, delta)
     staged = store.spark.read.schema(INDEX_DOCUMENT).parquet(tables[DELTA])
     writes = {}
     if not staged.isEmpty():

@@ -137,3 +137,28 @@ def test_resume_marks_from_state_log(spark, scratch, catalogs):
     assert marks == {s: dt.datetime(2021, 2, 1, 0, 1) for s in ("film_work", "person", "genre")}
     sync_incremental(store, after, mark=marks)
     assert resume_marks(store, log)["film_work"] == LATER
+
+
+def test_tracked_links_catch_removed_links_and_deleted_persons(spark, scratch):
+    from tests.golden import ROWS
+
+    first = write_catalog(os.path.join(scratch, "first"))
+    rows = copy.deepcopy(ROWS)
+    # Remove the credit of p1 in f1 and delete person p3; neither moves an edit time.
+    rows["person_film_work"] = [c for c in rows["person_film_work"] if c["id"] != "c1"]
+    rows["person"] = [p for p in rows["person"] if p["id"] != "p3"]
+    second = write_catalog(os.path.join(scratch, "second"), rows)
+    seed = os.path.join(first, "film_index.parquet")
+    tracked = IndexStore(spark, os.path.join(scratch, "tracked"), seeds={MOVIES: seed})
+    plain = IndexStore(spark, os.path.join(scratch, "plain"), seeds={MOVIES: seed})
+    for store, track in ((tracked, True), (plain, False)):
+        sync_incremental(store, Catalog.read(spark, first), track_links=track)
+        sync_incremental(store, Catalog.read(spark, second), track_links=track)
+    delta = {r.id for r in spark.read.parquet(tracked.table_path(DELTA)).collect()}
+    assert delta == {"f1", "f4"}
+    docs = {r.id: r for r in tracked.read(MOVIES, INDEX_DOCUMENT).collect()}
+    assert [a.id for a in docs["f1"].actors] == ["p2"]
+    rebuilt = IndexStore(spark, os.path.join(scratch, "rebuilt"), seeds={MOVIES: seed})
+    rebuild_index(rebuilt, Catalog.read(spark, second))
+    assert rows_of(tracked) == rows_of(rebuilt)
+    assert rows_of(plain) != rows_of(rebuilt)
