@@ -15,6 +15,7 @@ from docfold.catalog import Catalog
 from docfold.functions.json import json_object
 from docfold.functions.names import full_name, person_label, trim_unicode
 from docfold.functions.timestamps import timestamp_text
+from docfold.operators.joins import broadcast_if_small
 from docfold.sources.schemas import REF_ARRAY
 
 # The three credit roles a document carries; role text must match exactly.
@@ -149,7 +150,7 @@ def genre_refs(catalog: Catalog) -> DataFrame:
     )
     return (
         catalog.genre_film.select("film_work_id", "genre_id")
-        .join(named, "genre_id")
+        .join(broadcast_if_small(named), "genre_id")
         .groupBy("film_work_id")
         .agg(F.array_sort(F.collect_set(F.struct(F.col("genre_id").alias("id"), "name"))).alias("genre"))
     )
@@ -223,8 +224,10 @@ def wide_rows(catalog: Catalog) -> DataFrame:
     genres = catalog.genre_film.select(
         F.col("film_work_id").alias("id"), F.col("genre_id").alias("_gid")
     ).join(
-        catalog.genre.select(
-            F.col("id").alias("_gid"), F.col("id").alias("genre_id"), F.col("name").alias("genre")
+        broadcast_if_small(
+            catalog.genre.select(
+                F.col("id").alias("_gid"), F.col("id").alias("genre_id"), F.col("name").alias("genre")
+            )
         ),
         "_gid",
         "left",

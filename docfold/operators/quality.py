@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docfold.catalog import Catalog
 from docfold.operators.documents import ROLES, named_credits
+from docfold.operators.joins import broadcast_if_small
 
 
 def films_without_credits(catalog: Catalog) -> DataFrame:
@@ -44,7 +45,7 @@ def films_without_genres(catalog: Catalog) -> DataFrame:
     )
     per_film = (
         catalog.genre_film.select("film_work_id", "genre_id")
-        .join(named, "genre_id", "left")
+        .join(broadcast_if_small(named), "genre_id", "left")
         .groupBy("film_work_id")
         .agg(F.count("*").alias("genre_links"), F.bool_or("_named").alias("_any"))
     )

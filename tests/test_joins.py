@@ -1,0 +1,17 @@
+"""Checked broadcasts: a small dimension is broadcast, a large one is left to the planner."""
+
+from docfold.operators.joins import broadcast_if_small
+
+
+def _hinted(df):
+    return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_small_side_is_broadcast(spark):
+    assert _hinted(broadcast_if_small(spark.range(10), max_rows=10))
+
+
+def test_large_side_is_not(spark):
+    big = broadcast_if_small(spark.range(11), max_rows=10)
+    assert not _hinted(big)
+    assert big.count() == 11
