@@ -312,3 +312,55 @@ def sync_bulk_files(
     actions = upserts.unionByName(deletes.withColumn("source", F.lit(None).cast("string")))
     write_ndjson(actions, path, max_actions_per_file)
     return read_ndjson(spark, path)
+
+
+# Index names in bulk responses and the kind of document each holds.
+RESPONSE_INDEX_KINDS = {"movies": "film", "genres": "genre", "persons": "person"}
+
+
+def resend_actions(
+    catalog: Catalog, pending: DataFrame, index_kinds: dict[str, str] = RESPONSE_INDEX_KINDS
+) -> DataFrame:
+    """``index, id, op, action, source``: the current state of every document still pending.
+
+    ``pending`` holds ``index, id`` (as ``pending_retries`` gives). A
+    document whose source row exists is sent again as an index action with
+    its document built now (films are rebuilt from only the pending ids);
+    one whose source row is gone becomes a delete, whatever action failed.
+    Pending ids of other indexes are left out.
+    """
+    out = None
+    for index_name, kind in index_kinds.items():
+        ids = pending.where(F.col("index") == index_name).select("id").distinct()
+        if kind == "film":
+            current = docs.to_index_form(docs.build_documents(catalog.scoped(ids)))
+            upserts = bulk.upsert_actions(current, index_name)
+        else:
+            lookup = genre_lookup(catalog) if kind == "genre" else person_lookup(catalog)
+            current = lookup.join(ids, "id", "left_semi")
+            upserts = bulk.lookup_actions(
+                current.select(F.lit(kind).alias("index"), "id", "name"), {kind: index_name}
+            ).select("id", "action", "source")
+        gone = ids.join(current.select("id"), "id", "left_anti")
+        part = upserts.select(
+            F.lit(index_name).alias("index"), "id", F.lit("index").alias("op"), "action", "source"
+        ).unionByName(
+            bulk.delete_actions(gone, index_name).select(
+                F.lit(index_name).alias("index"),
+                "id",
+                F.lit("delete").alias("op"),
+                "action",
+                F.lit(None).cast("string").alias("source"),
+            )
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def retry_actions(spark: SparkSession, root: str) -> DataFrame:
+    """Bulk actions that resend, in their current state, the documents whose latest outcome was a rejection."""
+    from docfold.sources.bulk_responses import pending_retries
+    from docfold.sources.tables import read_table
+
+    pending = pending_retries(read_table(spark, root, "bulk_responses"))
+    return resend_actions(Catalog.read(spark, root), pending)

@@ -90,3 +90,18 @@ def test_bulk_responses(spark, root):
     assert bad == {2: ("request_error", 413), 3: ("invalid_json", None)}
     pending = {(r["index"], r.id) for r in responses.pending_retries(spark, root).collect()}
     assert pending == {("m", "f2"), ("m", "f8")}
+
+
+def test_resend_actions(spark, root):
+    import json
+
+    from docfold.catalog import Catalog
+    from docfold.plans.sync import resend_actions
+
+    pending = spark.createDataFrame([("m", "f2"), ("m", "f8"), ("g", "g1"), ("g", "g7"), ("x", "f1")], "index string, id string")
+    rows = {(r["index"], r.id): r for r in resend_actions(Catalog.read(spark, root), pending, {"m": "film", "g": "genre"}).collect()}
+    assert set(rows) == {("m", "f2"), ("m", "f8"), ("g", "g1"), ("g", "g7")}
+    assert rows[("m", "f2")].op == "index" and json.loads(rows[("m", "f2")].source)["writers_names"] == ["Bob Ray"]
+    assert rows[("m", "f8")].op == "delete" and rows[("m", "f8")].source is None
+    assert json.loads(rows[("g", "g1")].source) == {"id": "g1", "name": "Drama"}
+    assert json.loads(rows[("g", "g7")].action) == {"delete": {"_index": "g", "_id": "g7"}}
