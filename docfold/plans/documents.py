@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfold.catalog import Catalog
+from docfold.functions.json import json_object
 from docfold.functions.timestamps import timestamp_text as ts_text
 from docfold.operators import documents as docs
 
@@ -96,3 +97,20 @@ def timestamp_text(spark: SparkSession, root: str) -> DataFrame:
 def film_document_json(spark: SparkSession, root: str) -> DataFrame:
     """Each film document as one JSON text, nulls kept."""
     return docs.document_json(docs.to_index_form(docs.build_documents(Catalog.read(spark, root))))
+
+
+def document_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Per film, the UTF-8 size of its JSON document and the length of each array.
+
+    For spotting documents that approach the search service's request or
+    field limits before a bulk body is cut around them.
+    """
+    index_docs = docs.to_index_form(docs.build_documents(Catalog.read(spark, root)))
+    return index_docs.select(
+        "id",
+        F.octet_length(json_object(*docs.DOCUMENT_COLUMNS)).cast("bigint").alias("bytes"),
+        F.size("genre").alias("genres"),
+        F.size("actors").alias("actors"),
+        F.size("writers").alias("writers"),
+        F.size("directors").alias("directors"),
+    )

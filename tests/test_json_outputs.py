@@ -92,3 +92,16 @@ def test_sync_bulk_files(spark, root):
     assert {r.id for r in rows if r.op == "delete"} == deletes
     assert all(r.source is None for r in rows if r.op == "delete")
     assert len(rows) == len(upserts) + len(deletes)
+
+
+def test_document_sizes(spark, root):
+    sizes = {r.id: r for r in documents.document_sizes(spark, root).collect()}
+    encoded = {r.id: r.doc for r in documents.film_document_json(spark, root).collect()}
+    assert set(sizes) == set(encoded)
+    for ident, doc in encoded.items():
+        parsed = json.loads(doc)
+        row = sizes[ident]
+        assert row.bytes == len(doc.encode("utf-8"))
+        assert (row.genres, row.actors, row.writers, row.directors) == tuple(
+            len(parsed[k]) for k in ("genre", "actors", "writers", "directors")
+        )
