@@ -40,9 +40,9 @@ def _expected_docs(sql, root):
     return out
 
 
-@pytest.fixture(scope="module")
-def root(data_dir):
-    return os.path.join(data_dir, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def root(request, data_dir):
+    return os.path.join(data_dir, request.param)
 
 
 def test_film_document_json(spark, root):
