@@ -203,12 +203,30 @@ def document_json(index_docs: DataFrame) -> DataFrame:
     return index_docs.select("id", json_object(*DOCUMENT_COLUMNS).alias("doc"))
 
 
-def wide_rows(catalog: Catalog) -> DataFrame:
+def hot_keys(links: DataFrame, key: str, threshold: int) -> DataFrame:
+    """Keys with more than ``threshold`` link rows, as a broadcast one-column table.
+
+    The count is a partial aggregation, and at most rows / threshold keys can
+    pass, which bounds what is broadcast.
+    """
+    hot = links.groupBy(key).count().where(F.col("count") > threshold).select(key)
+    return F.broadcast(hot)
+
+
+def wide_rows(catalog: Catalog, hot_links: int = 10_000, salts: int = 32) -> DataFrame:
     """Every film joined to all its credit links and genre links, one row per pairing.
 
     A film has max(1, credits) x max(1, genre links) rows; persons and genres
     that do not exist leave their columns null. This is the row shape the
     load folds; ``build_documents`` reaches the same documents without it.
+
+    Each film gets at least one credit slot and one genre slot: its links,
+    or one empty slot (found with an anti join of narrow id columns) when it
+    has none. A film with more than ``hot_links`` credit links is salted:
+    its credit rows spread over ``salts`` buckets by a hash of the row and
+    its genre slots are copied to every bucket, so its pairings are formed
+    by many tasks instead of one. Other films keep one bucket and are not
+    copied.
     """
     credits = catalog.person_film.select(
         F.col("film_work_id").alias("id"), F.col("person_id").alias("_pid"), "role"
@@ -220,7 +238,7 @@ def wide_rows(catalog: Catalog) -> DataFrame:
         ),
         "_pid",
         "left",
-    )
+    ).select("id", "person_id", "person_name", "role")
     genres = catalog.genre_film.select(
         F.col("film_work_id").alias("id"), F.col("genre_id").alias("_gid")
     ).join(
@@ -231,21 +249,41 @@ def wide_rows(catalog: Catalog) -> DataFrame:
         ),
         "_gid",
         "left",
+    ).select("id", "genre_id", "genre")
+    film_ids = catalog.film.select("id")
+
+    def with_empty_slot(links: DataFrame, linked_ids: DataFrame) -> DataFrame:
+        empty = film_ids.join(linked_ids, "id", "left_anti").select(
+            "id", *[F.lit(None).cast("string").alias(c) for c in links.columns if c != "id"]
+        )
+        return links.unionByName(empty)
+
+    credit_ids = catalog.person_film.select(F.col("film_work_id").alias("id"))
+    credit_slots = with_empty_slot(credits, credit_ids)
+    genre_slots = with_empty_slot(genres, catalog.genre_film.select(F.col("film_work_id").alias("id")))
+    hot = hot_keys(credit_ids, "id", hot_links).withColumn("_hot", F.lit(True))
+
+    with_credits = catalog.film.select(*SCALARS).join(credit_slots, "id")
+    salted_credits = with_credits.join(hot, "id", "left").withColumn(
+        "_salt",
+        F.when(
+            F.col("_hot"), F.pmod(F.xxhash64("person_id", "person_name", "role"), F.lit(salts))
+        ).otherwise(F.lit(0)),
     )
-    return (
-        catalog.film.select(*SCALARS)
-        .join(credits, "id", "left")
-        .join(genres, "id", "left")
-        .select(*WIDE_COLUMNS)
+    salted_genres = genre_slots.join(hot, "id", "left").withColumn(
+        "_salt",
+        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
     )
+    return salted_credits.join(salted_genres.drop("_hot"), ["id", "_salt"]).select(*WIDE_COLUMNS)
 
 
 def fold_wide(wide: DataFrame, dedupe: str = "name") -> DataFrame:
     """Fold wide rows back into one document per film id.
 
     One aggregation by film: scalars from any row (they are equal), the
-    distinct counting credits and named genres as sets. Wide rows come out of
-    the joins already partitioned by film id, so the fold adds no shuffle.
+    distinct counting credits and named genres as sets. The sets are built
+    partially in each task first, so the one shuffle by film id carries at
+    most one partial row per film and task, however many pairings it had.
     """
     counting = F.col("role").isin(list(ROLES)) & F.col("person_name").isNotNull()
     credit = F.when(

@@ -41,7 +41,8 @@ def test_role_filter_and_pruning_reach_the_scan(spark, root):
     assert "ReadSchema: struct<film_work_id:string,person_id:string,role:string>" in text
 
 
-def test_fold_of_wide_rows_needs_no_extra_shuffle(spark, root):
+def test_fold_of_wide_rows_pre_aggregates_before_its_one_shuffle(spark, root):
     text = plan_text(documents.fold_wide_rows(spark, root))
     wide_text = plan_text(documents.film_wide_rows(spark, root))
-    assert text.count("Exchange hashpartitioning") <= wide_text.count("Exchange hashpartitioning")
+    assert "partial_collect_set" in text
+    assert text.count("Exchange hashpartitioning") <= wide_text.count("Exchange hashpartitioning") + 1

@@ -62,3 +62,54 @@ def test_hot_person_join_is_split(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_hot_film_pairings_are_salted(spark):
+    n = 9_000
+    # A third of all credits and half of all genre links name film f0.
+    credits = spark.range(n).select(
+        F.concat(F.lit("c"), F.col("id").cast("string")).alias("id"),
+        F.when(F.col("id") % 3 == 0, F.lit("f0"))
+        .otherwise(F.concat(F.lit("f"), (F.col("id") % 600 + 1).cast("string")))
+        .alias("film_work_id"),
+        F.concat(F.lit("p"), (F.col("id") % 50).cast("string")).alias("person_id"),
+        F.when(F.col("id") % 7 == 0, F.lit("writer")).otherwise(F.lit("actor")).alias("role"),
+        F.lit(T0).cast("timestamp_ntz").alias("created"),
+    )
+    links = spark.range(1200).select(
+        F.concat(F.lit("l"), F.col("id").cast("string")).alias("id"),
+        F.when(F.col("id") % 2 == 0, F.lit("f0"))
+        .otherwise(F.concat(F.lit("f"), (F.col("id") % 600 + 1).cast("string")))
+        .alias("film_work_id"),
+        F.lit("g1").alias("genre_id"),
+        F.lit(T0).cast("timestamp_ntz").alias("created"),
+    )
+    films = [(f"f{i}", "t", None, None, "movie", T0, T0) for i in range(0, 700)]
+    catalog = Catalog(
+        film=spark.createDataFrame(films, FILM),
+        person=spark.createDataFrame([(f"p{i}", "A", "B", T0, T0) for i in range(50)], PERSON),
+        genre=spark.createDataFrame([("g1", "Drama", None, T0, T0)], GENRE),
+        person_film=spark.createDataFrame(credits.rdd, PERSON_FILM),
+        genre_film=spark.createDataFrame(links.rdd, GENRE_FILM),
+    )
+    wide = docs.wide_rows(catalog, hot_links=1000, salts=8)
+    rows = wide.collect()
+    c = {f"f{i}": 0 for i in range(700)}
+    g = dict(c)
+    for r in credits.collect():
+        c[r.film_work_id] += 1
+    for r in links.collect():
+        g[r.film_work_id] += 1
+    assert sum(1 for r in rows if r.id == "f0") == (n // 3) * 600
+    assert len(rows) == sum(max(1, c[f]) * max(1, g[f]) for f in c)
+    # The same rows as without salting, and the hot film's pairings come from several tasks.
+    unsalted = docs.wide_rows(catalog, hot_links=10 * n, salts=8)
+    assert sorted(rows) == sorted(unsalted.collect())
+    previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        fresh = docs.wide_rows(catalog, hot_links=1000, salts=8)
+        per_task = fresh.rdd.mapPartitions(lambda it: [sum(1 for r in it if r.id == "f0")]).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
+    assert sum(1 for k in per_task if k) >= 3
