@@ -58,8 +58,12 @@ def shared_dir(spark: SparkSession) -> str:
     private temporary folder, which is then registered as its checkpoint dir.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    context_dir = spark.sparkContext.getCheckpointDir()
+    if configured and not context_dir:
+        # Set as a session option only: checkpoint() needs it on the context too.
+        spark.sparkContext.setCheckpointDir(configured)
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+        configured = context_dir
     if configured:
         return configured.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
