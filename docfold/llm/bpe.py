@@ -10,11 +10,17 @@ Following the stored tokens back from the end gives the ids.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
 import regex
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from docfold.llm.shipping import ship_package
 
 # How the byte-level scheme splits a text before any merge.
 SPLIT = regex.compile(
@@ -184,3 +190,24 @@ class PrefixEncoder:
 def encoder_for(spec: bytes) -> PrefixEncoder:
     """One encoder per process and vocabulary."""
     return PrefixEncoder(spec)
+
+
+def encode_and_decode(docs: DataFrame, path: str) -> DataFrame:
+    """Each document's token ids (little-endian unsigned 32-bit) and the text they decode to.
+
+    ``docs`` has doc_id and text; a null or empty text has no ids.
+    """
+    ship_package(docs.sparkSession)
+    with open(path, "rb") as file:
+        spec = file.read()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = encoder_for(spec)
+        for batch in batches:
+            ids = [encoder.encode(text) for text in batch["text"].to_pylist()]
+            columns = [batch["doc_id"], pa.array(ids, pa.binary()), pa.array(map(encoder.decode, ids), pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"])
+
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
+        run, "doc_id bigint, ids binary, decoded string"
+    )
