@@ -9,7 +9,6 @@ quotation marks or after a reporting word counts less than one used outright.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -167,7 +166,7 @@ class ToxicityModel:
 
     worth: dict[Hit, float]
     terms: list[str]
-    rest: float
+    rest: float = 0.01
 
     def score(self, hits: dict[Hit, bool]) -> float:
         clean, quoted = 1 - self.rest, 0.0
@@ -199,8 +198,7 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
 def learn_terms(sample: DataFrame, max_terms: int) -> list[str]:
     """Words and stems that mark toxic documents of the sample (text, toxic).
 
-    Evidence is the number of different words before a term, not of documents, so that copies
-    of one document do not make all its words suspicious.
+    Only candidates: a long document alone can make a rare word look suspicious.
     """
     words = F.split(F.lower("text"), r"[^\p{L}]+")
     pairs = F.arrays_zip(words.alias("word"), F.concat(F.array(F.lit("")), words).alias("before"))
@@ -212,7 +210,7 @@ def learn_terms(sample: DataFrame, max_terms: int) -> list[str]:
         by_word.select("word", "bad", "good", F.explode(stems).alias("stem"))
         .groupBy("stem")
         .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"), F.max(F.struct("bad", "word")).alias("top"))
-        .where("bad >= 8 and bad >= 19 * good")
+        .where("bad >= 4 and bad >= 19 * good")
         .orderBy(F.desc("bad"), "stem")
         .limit(max_terms)
         .collect()
@@ -224,9 +222,12 @@ def learn_terms(sample: DataFrame, max_terms: int) -> list[str]:
     return terms
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 6000, max_terms: int = 2000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 12_000, max_terms: int = 2000) -> ToxicityModel:
     """Learn the lexicon and what its hits are worth from labelled documents.
 
+    Evidence for a kind of hit is the number of different words before the first such hit of
+    each document, so that copies of one document do not make all its words suspicious.
+
     ``labels`` has doc_id and toxic (1 or 0). At most ``max_docs`` labelled documents are used, the same
     ones on every run, and at most ``max_terms`` stems reach Spark's driver. Without
     labels the known terms count alone.
@@ -242,25 +243,38 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 6000, max_t
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.coalesce("text", F.lit("")).alias("text"), "toxic")
     terms = sorted({*KNOWN_TERMS, *learn_terms(sample, max_terms)})
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def first_hits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = SeenWords(FuzzyLexicon(terms))
         for batch in batches:
-            kinds: Counter = Counter()
+            found = []
             for text, toxic in zip(batch["text"], batch["toxic"]):
-                hits = find_hits(text, seen)
-                kinds.update((t, e, bool(toxic)) for t, e in [*hits, ("", 0)] + ([] if hits else [("", 1)]))
-            yield pd.DataFrame([(*k, n) for k, n in kinds.items()], columns=["term", "edits", "toxic", "n"])
-
-    counted = sample.mapInPandas(count, "term string, edits int, toxic boolean, n bigint").groupBy("term", "edits", "toxic").agg(F.sum("n").alias("n"))
-    seen = {(r.term, r.edits, r.toxic): r.n for r in counted.collect()}
-    share = lambda kind, prior, weight: (seen.get((*kind, True), 0) + prior * weight) / (
-        seen.get((*kind, True), 0) + seen.get((*kind, False), 0) + weight
-    )
-    worth = {}
+                words = text.lower().split()
+                kinds: dict[Hit, str] = {}
+                for at, hit in enumerate(map(seen.__getitem__, words)):
+                    if hit and hit not in kinds:
+                        kinds[hit] = words[at - 1] if at else ""
+                found += [(*kind, toxic, before) for kind, before in kinds.items()]
+            yield pd.DataFrame(found, columns=["term", "edits", "toxic", "before"])
+
+    kinds = sample.mapInPandas(first_hits, "term string, edits int, toxic boolean, before string")
+    by_context = kinds.groupBy("term", "edits", "toxic", "before").agg(F.count("*").alias("docs"))
+    counted = by_context.groupBy("term", "edits", "toxic").agg(F.count("*").alias("n"), F.max("docs").alias("top"), F.sum("docs").alias("docs"))
+    # Where one context prevails the documents are copies and count as one.
+    seen = {(r.term, r.edits, r.toxic): 1 if r.toxic and r.top > 0.4 * r.docs else r.n for r in counted.collect()}
+
+    def share(kind: Hit, prior: float, weight: float) -> float:
+        bad, good = seen.get((*kind, True), 0), seen.get((*kind, False), 0)
+        return (bad + prior * weight) / (bad + good + weight)
+
+    worth: dict[Hit, float] = {}
     for term in terms:
-        exact = share((term, 0), 0.8, 1)
+        known = term in KNOWN_TERMS
+        exact = share((term, 0), 0.8, 1) if known else share((term, 0), 0.05, 4)
         for edits in range(edits_allowed(term) + 1):
-            chance = exact if not edits else share((term, edits), exact * 0.8**edits, 1)
-            if chance >= 0.5:
+            chance = share((term, edits), exact * 0.8**edits, 1) if edits else exact
+            # By chance alone some words are rare in clean documents, so only rather pure kinds count.
+            pure = seen.get((term, edits, True), 0) >= (19 if edits else 6) * seen.get((term, edits, False), 0)
+            if pure and exact >= (0.5 if known else 0.6):
                 worth[term, edits] = min(chance, 0.999)
-    return ToxicityModel(worth, terms, min(0.1, share(("", 1), 0.01, 10)))
+    terms = sorted({term for term, _ in worth})
+    return ToxicityModel(worth, terms)
