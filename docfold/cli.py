@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import json
+
+from pyspark.sql import SparkSession
 
 from docfold.catalog import Catalog
 from docfold.operators import bulk
@@ -18,7 +21,7 @@ from docfold.plans.sync import MOVIES, rebuild_index, reconcile, sync_incrementa
 from docfold.session import build_session
 from docfold.sinks.ndjson import write_ndjson
 from docfold.sinks.store import IndexStore
-from docfold.sources.schemas import SYNC_STATE
+from docfold.sources.schemas import INDEX_DOCUMENT, SYNC_STATE
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -26,7 +29,9 @@ def _parser() -> argparse.ArgumentParser:
     jobs = parser.add_subparsers(dest="job", required=True)
 
     def common(p: argparse.ArgumentParser, store: bool = True) -> None:
-        p.add_argument("--catalog", required=True, help="folder holding <table>.parquet for the five source tables")
+        source = p.add_mutually_exclusive_group(required=True)
+        source.add_argument("--catalog", help="folder holding <table>.parquet for the five source tables")
+        source.add_argument("--jdbc", help="JSON file with url, properties (user, password, driver) and optional bounds, num_partitions")
         if store:
             p.add_argument("--store", required=True, help="folder of the versioned index tables")
             p.add_argument("--seed", help="existing film index to start from before the first commit")
@@ -42,6 +47,9 @@ def _parser() -> argparse.ArgumentParser:
     rebuild = jobs.add_parser("rebuild", help="rebuild and upsert every film's document")
     common(rebuild)
 
+    merge = jobs.add_parser("compact", help="merge the documents written since the last full version into a new one")
+    common(merge)
+
     rec = jobs.add_parser("reconcile", help="remove documents whose film is gone")
     common(rec)
     rec.add_argument("--deletes", help="folder for the NDJSON delete actions")
@@ -56,11 +64,19 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _catalog(spark: SparkSession, args: argparse.Namespace) -> Catalog:
+    """The source tables; connection settings come from a file, so that none appear in a process list."""
+    if args.catalog:
+        return Catalog.read(spark, args.catalog)
+    with open(args.jdbc, encoding="utf-8") as file:
+        return Catalog.from_jdbc(spark, **json.load(file))
+
+
 def main(argv: list[str] | None = None) -> str:
     """Run one job; return a one-line summary (also printed)."""
     args = _parser().parse_args(argv)
     spark = build_session(app_name=f"docfold-{args.job}")
-    catalog = Catalog.read(spark, args.catalog)
+    catalog = _catalog(spark, args)
     if args.job == "export":
         index_docs = docs.to_index_form(docs.build_documents(catalog))
         write_ndjson(bulk.upsert_actions(index_docs, args.index_name), args.out, args.max_actions_per_file)
@@ -80,6 +96,8 @@ def main(argv: list[str] | None = None) -> str:
             )
         elif args.job == "rebuild":
             seq = rebuild_index(store, catalog)
+        elif args.job == "compact":
+            seq = store.compact(MOVIES, INDEX_DOCUMENT)
         else:
             seq = reconcile(
                 store,

@@ -15,7 +15,6 @@ from docfold.catalog import Catalog
 from docfold.functions.json import json_object
 from docfold.functions.names import full_name, person_label, trim_unicode
 from docfold.functions.timestamps import timestamp_text
-from docfold.operators.joins import broadcast_if_small
 from docfold.sources.schemas import REF_ARRAY
 
 # The three credit roles a document carries; role text must match exactly.
@@ -150,7 +149,7 @@ def genre_refs(catalog: Catalog) -> DataFrame:
     )
     return (
         catalog.genre_film.select("film_work_id", "genre_id")
-        .join(broadcast_if_small(named), "genre_id")
+        .join(named, "genre_id")
         .groupBy("film_work_id")
         .agg(F.array_sort(F.collect_set(F.struct(F.col("genre_id").alias("id"), "name"))).alias("genre"))
     )
@@ -203,78 +202,45 @@ def document_json(index_docs: DataFrame) -> DataFrame:
     return index_docs.select("id", json_object(*DOCUMENT_COLUMNS).alias("doc"))
 
 
-def hot_keys(links: DataFrame, key: str, threshold: int) -> DataFrame:
-    """Keys with more than ``threshold`` link rows, as a broadcast one-column table.
-
-    The count is a partial aggregation, and at most rows / threshold keys can
-    pass, which bounds what is broadcast.
-    """
-    hot = links.groupBy(key).count().where(F.col("count") > threshold).select(key)
-    return F.broadcast(hot)
-
-
-def wide_rows(catalog: Catalog, hot_links: int = 10_000, salts: int = 32) -> DataFrame:
+def wide_rows(catalog: Catalog, links_per_bucket: int = 10_000) -> DataFrame:
     """Every film joined to all its credit links and genre links, one row per pairing.
 
     A film has max(1, credits) x max(1, genre links) rows; persons and genres
     that do not exist leave their columns null. This is the row shape the
     load folds; ``build_documents`` reaches the same documents without it.
 
-    Each film gets at least one credit slot and one genre slot: its links,
-    or one empty slot (found with an anti join of narrow id columns) when it
-    has none. A film with more than ``hot_links`` credit links is salted:
-    its credit rows spread over ``salts`` buckets by a hash of the row and
-    its genre slots are copied to every bucket, so its pairings are formed
-    by many tasks instead of one. Other films keep one bucket and are not
-    copied.
+    A film with more than ``links_per_bucket`` credit links gets a bucket for each such
+    number of them. Its links are dealt out by their own id, so equal credits spread too, and
+    its genre links are copied to every bucket: many tasks form its pairings.
     """
-    credits = catalog.person_film.select(
-        F.col("film_work_id").alias("id"), F.col("person_id").alias("_pid"), "role"
-    ).join(
-        catalog.person.select(
-            F.col("id").alias("_pid"),
-            F.col("id").alias("person_id"),
-            full_name("first_name", "last_name").alias("person_name"),
-        ),
-        "_pid",
-        "left",
-    ).select("id", "person_id", "person_name", "role")
-    genres = catalog.genre_film.select(
-        F.col("film_work_id").alias("id"), F.col("genre_id").alias("_gid")
-    ).join(
-        broadcast_if_small(
-            catalog.genre.select(
-                F.col("id").alias("_gid"), F.col("id").alias("genre_id"), F.col("name").alias("genre")
-            )
-        ),
-        "_gid",
-        "left",
-    ).select("id", "genre_id", "genre")
-    film_ids = catalog.film.select("id")
-
-    def with_empty_slot(links: DataFrame, linked_ids: DataFrame) -> DataFrame:
-        empty = film_ids.join(linked_ids, "id", "left_anti").select(
-            "id", *[F.lit(None).cast("string").alias(c) for c in links.columns if c != "id"]
-        )
-        return links.unionByName(empty)
-
-    credit_ids = catalog.person_film.select(F.col("film_work_id").alias("id"))
-    credit_slots = with_empty_slot(credits, credit_ids)
-    genre_slots = with_empty_slot(genres, catalog.genre_film.select(F.col("film_work_id").alias("id")))
-    hot = hot_keys(credit_ids, "id", hot_links).withColumn("_hot", F.lit(True))
-
-    with_credits = catalog.film.select(*SCALARS).join(credit_slots, "id")
-    salted_credits = with_credits.join(hot, "id", "left").withColumn(
-        "_salt",
-        F.when(
-            F.col("_hot"), F.pmod(F.xxhash64("person_id", "person_name", "role"), F.lit(salts))
-        ).otherwise(F.lit(0)),
+    buckets = (
+        catalog.person_film.groupBy(F.col("film_work_id").alias("id"))
+        .agg(F.ceil(F.count("*") / links_per_bucket).cast("int").alias("_buckets"))
+        .where("_buckets > 1")
+    )
+    own_buckets = F.coalesce("_buckets", F.lit(1))
+    every_bucket = F.explode(F.sequence(F.lit(0), own_buckets - 1)).alias("_bucket")
+    persons = catalog.person.select(
+        F.col("id").alias("_pid"), F.col("id").alias("person_id"), full_name("first_name", "last_name").alias("person_name")
+    )
+    credits = (
+        catalog.person_film.select(F.col("film_work_id").alias("id"), F.col("id").alias("_link"), F.col("person_id").alias("_pid"), "role", F.lit(True).alias("_credit"))
+        .join(persons, "_pid", "left")
+        .join(buckets, "id", "left")
+        .withColumn("_bucket", F.pmod(F.xxhash64("_link"), own_buckets).cast("int"))
+        .select("id", "_bucket", "_credit", "person_id", "person_name", "role")
     )
-    salted_genres = genre_slots.join(hot, "id", "left").withColumn(
-        "_salt",
-        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
+    named = catalog.genre.select(F.col("id").alias("_gid"), F.col("id").alias("genre_id"), F.col("name").alias("genre"))
+    genres = (
+        catalog.genre_film.select(F.col("film_work_id").alias("id"), F.col("genre_id").alias("_gid"))
+        .join(named, "_gid", "left")
+        .join(buckets, "id", "left")
+        .select("id", every_bucket, "genre_id", "genre")
     )
-    return salted_credits.join(salted_genres.drop("_hot"), ["id", "_salt"]).select(*WIDE_COLUMNS)
+    films = catalog.film.select(*SCALARS).join(buckets, "id", "left").select(*SCALARS, "_buckets", every_bucket)
+    # Only a film without any credit keeps a row without one, not an empty bucket of a film with many.
+    with_credits = films.join(credits, ["id", "_bucket"], "left").where("_buckets is null or _credit")
+    return with_credits.join(genres, ["id", "_bucket"], "left").select(*WIDE_COLUMNS)
 
 
 def fold_wide(wide: DataFrame, dedupe: str = "name") -> DataFrame:

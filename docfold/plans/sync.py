@@ -8,6 +8,7 @@ incremental run starts from, in one record after every write succeeded.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from docfold.operators import documents as docs
 from docfold.operators import index as ix
 from docfold.operators.changes import DEFAULT_MARK, Mark
 from docfold.plans.changes import DEFAULT_INDEX, delta_documents
-from docfold.session import run_dir
+from docfold.session import materialize, run_dir
 from docfold.sinks.bulk_send import SpoolSender, send_bulk
 from docfold.sinks.ndjson import read_ndjson, write_ndjson
 from docfold.sinks.store import IndexStore
@@ -32,7 +33,10 @@ PERSONS = "person"
 DELTA = "movies_delta"
 LINKS = "link_keys"
 
+DELETES = "movies_deletes"
+
 SOURCES = ("film_work", "person", "genre")
+BEGINNING = dt.datetime(1970, 1, 1)
 
 LOOKUP_SCHEMA = "id string, name string"
 
@@ -101,9 +105,8 @@ def sync_incremental(
     ``state_log``; with none of them, the run is a full load.
     The new upper marks are fixed before the changes are read, and changes
     are taken in (mark - lookback, upper], so rows committed while the run is
-    going wait for the next run. The delta is written once and read back, so
-    the upsert and any export use the same rows; an empty delta leaves the
-    film index version as it is. Lookup indexes are rewritten in full. The
+    going wait for the next run. Only the changed documents are written, as a
+    segment of the film index; ``IndexStore.compact`` merges segments. Lookup indexes are rewritten in full. The
     commit comes last: a run stopped before it leaves the previous state,
     and a rerun gives the same index.
 
@@ -118,8 +121,8 @@ def sync_incremental(
         marks = dict(mark)
     else:
         marks = {source: mark for source in SOURCES}
-    if marks is not None and any(marks.get(s) is None for s in SOURCES):
-        marks = None
+    if marks is not None:  # a source that had no edit time yet is read from the beginning
+        marks = {s: marks.get(s) or BEGINNING for s in SOURCES} if any(marks.values()) else None
     upper = collect_marks(changes.high_water_marks(catalog, marks))
     tables: dict[str, str] = {}
     if track_links:
@@ -136,15 +139,13 @@ def sync_incremental(
         lower = {s: (m if isinstance(m, dt.datetime) else dt.datetime.fromisoformat(str(m))) - lookback for s, m in marks.items()}
         delta = delta_documents(catalog, lower, until=upper, extra_ids=extra_ids)
     tables[DELTA] = store.stage(DELTA, delta)
-    staged = store.spark.read.schema(INDEX_DOCUMENT).parquet(tables[DELTA])
+    changed = not store.spark.read.schema(INDEX_DOCUMENT).parquet(tables[DELTA]).isEmpty()
     writes = {}
-    if not staged.isEmpty():
-        writes[MOVIES] = ix.upsert(store.read(MOVIES, INDEX_DOCUMENT), staged)
     if refresh_lookups:
         writes[GENRES] = genre_lookup(catalog)
         writes[PERSONS] = person_lookup(catalog)
     tables.update(store.stage_all(writes))
-    return store.commit(tables, marks=upper, note="incremental")
+    return store.commit(tables, marks=upper, segments={MOVIES: tables[DELTA]} if changed else None, note="incremental")
 
 
 def upsert_changed(store: IndexStore, catalog: Catalog, mark: Mark) -> int:
@@ -165,24 +166,21 @@ def reconcile(
 ) -> int:
     """Remove documents whose film is gone; write their delete actions; return the seq.
 
-    The index version is pinned before the source is read, so a film that
-    appears in both meanwhile is never taken for stale. An empty source is
+    The stale ids are found once, and both the actions and the new index version follow from
+    them. Each run writes its actions to a new folder below ``actions_path``, which the commit
+    names as the table ``movies_deletes``, so a run stopped before its commit can be repeated. An empty source is
     refused unless ``allow_empty_source``: it would delete every document.
     """
-    pinned = store.table_path(MOVIES)
-    index = (
-        store.spark.read.schema(INDEX_DOCUMENT).parquet(pinned)
-        if pinned
-        else store.read(MOVIES, INDEX_DOCUMENT)
-    )
+    index = store.read(MOVIES, INDEX_DOCUMENT)
     source_ids = catalog.film.select("id")
     if not allow_empty_source and source_ids.isEmpty():
         raise EmptySourceError("the source has no films; pass allow_empty_source=True to empty the index")
-    remaining = index.join(source_ids, "id", "left_semi")
+    stale = materialize(ix.stale_ids(index.select("id"), source_ids))
+    tables = {MOVIES: store.stage(MOVIES, ix.delete_keys(index, stale).select(index.columns))}
     if actions_path is not None:
-        stale = ix.stale_ids(index.select("id"), source_ids)
-        write_ndjson(bulk.delete_actions(stale, index_name), actions_path, max_actions_per_file)
-    return store.commit({MOVIES: store.stage(MOVIES, remaining)}, note="reconcile")
+        tables[DELETES] = f"{actions_path.rstrip('/')}/run-{uuid.uuid4().hex}"
+        write_ndjson(bulk.delete_actions(stale, index_name), tables[DELETES], max_actions_per_file)
+    return store.commit(tables, note="reconcile")
 
 
 def refresh_lookups(store: IndexStore, catalog: Catalog) -> int:
@@ -285,12 +283,6 @@ def bulk_send(
     return send_bulk(bulk.upsert_actions(fresh, index_name), spool, index_name, max_actions, max_bytes)
 
 
-def live_index_ids(spark: SparkSession, root: str) -> DataFrame:
-    """All document ids of the current film index version, the whole index, no hit cap."""
-    store = _store(spark, root, "live_index_ids")
-    return ix.distinct_ids(store.read(MOVIES, INDEX_DOCUMENT))
-
-
 def sync_bulk_files(
     spark: SparkSession,
     root: str,
@@ -315,7 +307,10 @@ def sync_bulk_files(
 
 
 # Index names in bulk responses and the kind of document each holds.
-RESPONSE_INDEX_KINDS = {"movies": "film", "genres": "genre", "persons": "person"}
+RESPONSE_INDEX_KINDS = {
+    "movies": "film", "genres": "genre", "persons": "person",
+    DEFAULT_INDEX: "film", GENRES: "genre", PERSONS: "person",
+}
 
 
 def resend_actions(
@@ -327,10 +322,15 @@ def resend_actions(
     document whose source row exists is sent again as an index action with
     its document built now (films are rebuilt from only the pending ids);
     one whose source row is gone becomes a delete, whatever action failed.
-    Pending ids of other indexes are left out.
+    A pending id of any other index is an error. The pending ids are computed once.
     """
+    pending = materialize(pending.select("index", "id").distinct())
+    names = [row["index"] for row in pending.select("index").distinct().limit(len(index_kinds) + 1).collect()]
+    if unknown := sorted(str(name) for name in names if name not in index_kinds):
+        raise ValueError(f"rejected documents of unknown indexes: {', '.join(unknown)}")
     out = None
-    for index_name, kind in index_kinds.items():
+    for index_name in names or list(index_kinds)[:1]:
+        kind = index_kinds[index_name]
         ids = pending.where(F.col("index") == index_name).select("id").distinct()
         if kind == "film":
             current = docs.to_index_form(docs.build_documents(catalog.scoped(ids)))

@@ -31,5 +31,3 @@ SELECT DISTINCT 'genre' AS "index", id, name FROM genre
 UNION ALL
 SELECT DISTINCT 'person' AS "index", id, concat(last_name, first_name) AS name FROM person
 """
-
-LIVE_INDEX_IDS_SQL = "SELECT DISTINCT id FROM film_index"

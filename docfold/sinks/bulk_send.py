@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 import urllib.error
 import urllib.request
 import uuid
@@ -25,6 +26,7 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 
 from docfold.operators.bulk import ndjson_lines
+from docfold.session import materialize
 
 # The batching code and the senders run in Python workers, which need not have
 # this package installed: ship this module's code with each task by value.
@@ -32,28 +34,35 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SENT_SCHEMA = "response_id bigint, sent_at timestamp_ntz, index_name string, actions int, bytes bigint, body string"
 
-Sender = Callable[[bytes], str]
+# Sends a body and gives the response; None if the service wants smaller bodies.
+Sender = Callable[[bytes], str | None]
 
 
 class HttpSender:
-    """POST each body to ``<url>/_bulk`` and return the response text, also for 4xx/5xx.
+    """POST each body to ``<url>/_bulk`` and return the response text.
 
-    Whole-request failures come back as bodies with a top-level error, which
-    the bulk parsers quarantine; transport failures raise and fail the task.
+    A busy service (429, 503) is asked again after a growing pause, ``tries`` times in all. A
+    body it finds too large (413) is split by the caller. Any other refusal fails the task.
     """
 
-    def __init__(self, url: str, timeout: float = 60.0, headers: dict[str, str] | None = None):
+    def __init__(self, url: str, timeout: float = 60.0, headers: dict[str, str] | None = None, tries: int = 6):
         self.url = url.rstrip("/") + "/_bulk"
-        self.timeout = timeout
+        self.timeout, self.tries = timeout, tries
         self.headers = {"Content-Type": "application/x-ndjson", **(headers or {})}
 
-    def __call__(self, body: bytes) -> str:
+    def __call__(self, body: bytes) -> str | None:
         request = urllib.request.Request(self.url, data=body, headers=self.headers, method="POST")
-        try:
-            with urllib.request.urlopen(request, timeout=self.timeout) as response:
-                return response.read().decode("utf-8")
-        except urllib.error.HTTPError as failed:
-            return failed.read().decode("utf-8", errors="replace")
+        for attempt in range(self.tries):
+            try:
+                with urllib.request.urlopen(request, timeout=self.timeout) as response:
+                    return response.read().decode("utf-8")
+            except urllib.error.HTTPError as refused:
+                if refused.code == 413:
+                    return None
+                if refused.code not in (429, 503) or attempt == self.tries - 1:
+                    raise
+                time.sleep(2**attempt)
+        raise ValueError("tries must be positive")
 
 
 class SpoolSender:
@@ -77,18 +86,32 @@ class SpoolSender:
         return json.dumps({"spooled": name, "bytes": len(body)})
 
 
-def _batches(lines: Iterator[str], max_actions: int, max_bytes: int) -> Iterator[tuple[int, bytes]]:
+def _batches(lines: Iterator[str], max_actions: int, max_bytes: int) -> Iterator[list[bytes]]:
     buf: list[bytes] = []
     size = 0
     for line in lines:
         record = line.encode("utf-8") + b"\n"
         if buf and (len(buf) >= max_actions or size + len(record) > max_bytes):
-            yield len(buf), b"".join(buf)
+            yield buf
             buf, size = [], 0
         buf.append(record)
         size += len(record)
     if buf:
-        yield len(buf), b"".join(buf)
+        yield buf
+
+
+def _deliver(send: Sender, records: list[bytes]) -> Iterator[tuple[int, int, str]]:
+    """Send the records in one body, or in halves if it is too large: actions, bytes, response."""
+    body = b"".join(records)
+    response = send(body)
+    if response is not None:
+        yield len(records), len(body), response
+    elif len(records) == 1:
+        raise ValueError(f"the service takes no body of {len(body)} bytes, which holds one action")
+    else:
+        half = len(records) // 2
+        yield from _deliver(send, records[:half])
+        yield from _deliver(send, records[half:])
 
 
 def send_bulk(
@@ -105,7 +128,8 @@ def send_bulk(
     partitions is the number of concurrent requests; ``parallelism``
     repartitions the actions to bound it to what the service can take.
     ``response_id`` is (partition << 32) + body number, stable across retries
-    of a task; ``body`` is the service's response text.
+    of a task; ``body`` is the service's response text. Everything is sent at once, and the
+    responses are kept in the checkpoint folder, so reading them sends nothing again.
     """
     if max_actions <= 0 or max_bytes <= 0:
         raise ValueError("max_actions and max_bytes must be positive")
@@ -119,17 +143,17 @@ def send_bulk(
             for frame in frames:
                 yield from frame["value"]
 
-        for number, (count, body) in enumerate(_batches(values(), max_actions, max_bytes)):
-            response = send(body)
+        sent = (r for records in _batches(values(), max_actions, max_bytes) for r in _deliver(send, records))
+        for number, (count, size, response) in enumerate(sent):
             yield pd.DataFrame(
                 {
                     "response_id": [(part << 32) + number],
                     "sent_at": [pd.Timestamp(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
                     "index_name": [index_name],
                     "actions": [count],
-                    "bytes": [len(body)],
+                    "bytes": [size],
                     "body": [response],
                 }
             )
 
-    return ndjson_lines(actions).mapInPandas(run, SENT_SCHEMA)
+    return materialize(ndjson_lines(actions).mapInPandas(run, SENT_SCHEMA))

@@ -21,16 +21,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select and cast ``df`` to ``schema``; names match case-insensitively (databases
-    often fold unquoted names to upper case), and missing columns become null."""
+    often fold unquoted names to upper case). A missing column is an error: without
+    ``modified``, for example, no change would ever be found."""
     present = {c.lower(): c for c in df.columns}
-    return df.select(
-        [
-            (F.col(present[f.name.lower()]) if f.name.lower() in present else F.lit(None))
-            .cast(f.dataType)
-            .alias(f.name)
-            for f in schema.fields
-        ]
-    )
+    if missing := [f.name for f in schema.fields if f.name.lower() not in present]:
+        raise ValueError(f"the source table lacks the columns {', '.join(missing)}")
+    return df.select([F.col(present[f.name.lower()]).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_jdbc(

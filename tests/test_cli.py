@@ -18,7 +18,7 @@ def test_sync_reconcile_export(spark, scratch):
     assert {r.id for r in store.read(MOVIES).collect()} == {"f1", "f2", "f3", "f4", "f9"}
     main(["reconcile", "--catalog", root, "--store", store_dir, "--deletes", deletes])
     assert {r.id for r in IndexStore(spark, store_dir).read(MOVIES).collect()} == {"f1", "f2", "f3", "f4"}
-    assert [json.loads(r.value) for r in spark.read.text(deletes).collect()] == [
+    assert [json.loads(r.value) for r in spark.read.text(f"{deletes}/*").collect()] == [
         {"delete": {"_index": "movie_test", "_id": "f9"}}
     ]
     main(["export", "--catalog", root, "--out", out, "--max-actions-per-file", "2"])

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from docfold.checks import duckdb_rows
+from tests.checks import duckdb_rows
 from docfold.plans import changes, documents, sync
 from docfold.plans.changes_sql import SYNC_DELTA_SQL
 from docfold.plans.documents_sql import FILM_INDEX_DOCUMENTS_SQL, PERSON_DOCUMENTS_SQL

@@ -65,8 +65,8 @@ def test_bulk_send_bounded_batches(spark):
 
 def test_jdbc_partitioned_read(spark):
     url = "jdbc:derby:memory:docfold_test;create=true"
-    rows = [(str(i), f"First{i}", f"Last{i}") for i in range(50)]
-    src = spark.createDataFrame(rows, "id string, first_name string, last_name string").withColumn("n", F.col("id").cast("int"))
+    rows = [(str(i), f"First{i}", f"Last{i}", None, None) for i in range(50)]
+    src = spark.createDataFrame(rows, "id string, first_name string, last_name string, created timestamp, modified timestamp").withColumn("n", F.col("id").cast("int"))
     src.write.format("jdbc").option("url", url).option("dbtable", "PERSON_SRC").mode("overwrite").save()
     df = read_jdbc(spark, url, "PERSON_SRC", PERSON, partition_column="n", lower_bound=0, upper_bound=50, num_partitions=4)
     assert df.rdd.getNumPartitions() == 4

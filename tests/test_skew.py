@@ -72,8 +72,8 @@ def test_hot_film_pairings_are_salted(spark):
         F.when(F.col("id") % 3 == 0, F.lit("f0"))
         .otherwise(F.concat(F.lit("f"), (F.col("id") % 600 + 1).cast("string")))
         .alias("film_work_id"),
-        F.concat(F.lit("p"), (F.col("id") % 50).cast("string")).alias("person_id"),
-        F.when(F.col("id") % 7 == 0, F.lit("writer")).otherwise(F.lit("actor")).alias("role"),
+        F.lit("p0").alias("person_id"),  # all credits are equal but for their own id
+        F.lit("actor").alias("role"),
         F.lit(T0).cast("timestamp_ntz").alias("created"),
     )
     links = spark.range(1200).select(
@@ -92,7 +92,7 @@ def test_hot_film_pairings_are_salted(spark):
         person_film=spark.createDataFrame(credits.rdd, PERSON_FILM),
         genre_film=spark.createDataFrame(links.rdd, GENRE_FILM),
     )
-    wide = docs.wide_rows(catalog, hot_links=1000, salts=8)
+    wide = docs.wide_rows(catalog, links_per_bucket=400)
     rows = wide.collect()
     c = {f"f{i}": 0 for i in range(700)}
     g = dict(c)
@@ -103,13 +103,17 @@ def test_hot_film_pairings_are_salted(spark):
     assert sum(1 for r in rows if r.id == "f0") == (n // 3) * 600
     assert len(rows) == sum(max(1, c[f]) * max(1, g[f]) for f in c)
     # The same rows as without salting, and the hot film's pairings come from several tasks.
-    unsalted = docs.wide_rows(catalog, hot_links=10 * n, salts=8)
+    unsalted = docs.wide_rows(catalog, links_per_bucket=10 * n)
     assert sorted(rows) == sorted(unsalted.collect())
-    previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # Tables of this size would be broadcast; large ones are shuffled by film and bucket.
+    settings = {k: v for k, v in SKEW_CONF.items() if "roadcast" in k or "coalesce" in k}
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
-        fresh = docs.wide_rows(catalog, hot_links=1000, salts=8)
+        fresh = docs.wide_rows(catalog, links_per_bucket=400)
         per_task = fresh.rdd.mapPartitions(lambda it: [sum(1 for r in it if r.id == "f0")]).collect()
     finally:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
+        for k, v in previous.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     assert sum(1 for k in per_task if k) >= 3

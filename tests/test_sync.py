@@ -101,7 +101,7 @@ def test_reconcile_then_ids_equal_source(spark, scratch, catalogs):
     reconcile(store, after, actions_path=os.path.join(scratch, "deletes"))
     ids = {r.id for r in store.read(MOVIES, INDEX_DOCUMENT).collect()}
     assert ids == {r.id for r in after.film.collect()}
-    deletes = spark.read.text(os.path.join(scratch, "deletes")).collect()
+    deletes = spark.read.text(os.path.join(scratch, "deletes", "*")).collect()
     assert [r.value for r in deletes] == ['{"delete":{"_index":"movie_test","_id":"f9"}}']
 
 
