@@ -126,7 +126,11 @@ def search_shard(k: int, beam: int) -> Callable:
             near = graph.search(np.column_stack([part, np.zeros(len(part))]), beam)
             scores = np.matmul(exact[near], part[:, :, None])[:, :, 0]
             for own, nodes, score in zip(asked["query_id"].to_numpy()[at : at + 256].tolist(), near, scores):
-                found = [(-float(s), int(i)) for n, s in zip(nodes.tolist(), score) if n >= 0 for i in members[n][: k + 1] if i != own]
+                score[nodes < 0] = -np.inf
+                # k + 1 nodes hold k rows besides the query's own; equal scores come along.
+                least = np.partition(score, -k - 1)[-k - 1] if len(score) > k else -np.inf
+                best = np.flatnonzero((score >= least) & (nodes >= 0))
+                found = [(-float(score[j]), int(i)) for j in best for i in members[nodes[j]][: k + 1] if i != own]
                 answers.append([{"minus_score": s, "vec_id": i} for s, i in sorted(found)[:k]])
         return pa.table({"query_id": asked["query_id"], "found": pa.array(answers, _found_type())})
 
@@ -143,7 +147,7 @@ def usable(vector: Column) -> Column:
     return vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0)
 
 
-def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, shard_rows: int = 8192, beam: int = 128) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, shard_rows: int = 16_384, beam: int = 128) -> DataFrame:
     """For each query row the ``k`` rows of largest inner product, its own row left out.
 
     ``vectors`` has vec_id (whole number) and embedding (array of floats); other columns are
