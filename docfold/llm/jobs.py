@@ -16,9 +16,10 @@ from docfold.llm.graph_search import nearest_vectors
 from docfold.llm.line_quality import fit_line_model, line_quality
 from docfold.llm.packing import pack_documents
 from docfold.llm.simhash import near_duplicates
+from docfold.llm.site_quality import site_quality
 from docfold.llm.substring_dedup import remove_repeated_passages
 from docfold.llm.toxicity import fit_toxicity, toxicity
-from docfold.llm.url_filter import Rule, fit_url_model, judge_urls, path_of
+from docfold.llm.url_filter import Rule, fit_url_model, host_of, judge_urls, path_of
 
 TOXIC_FROM = 0.3  # the score from which a document counts as toxic
 URL_RULES = [
@@ -81,6 +82,20 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _shown_document(url: Column) -> Column:
+    """The id of the document a page shows: the number that ends its path, else null."""
+    number = F.regexp_extract(path_of(url), r"/([0-9]{1,18})[^/0-9]*/?$", 1)
+    return F.when(number != "", number).cast("bigint")
+
+
+def site_quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is good, from its text and from the site whose page shows it."""
+    url = F.col("url")
+    folder = F.regexp_extract(path_of(url), r"^(/[^/]*/)", 1)
+    sites = _table(spark, root, "pages").select(_shown_document(url).alias("doc_id"), host_of(url).alias("host"), folder.alias("path"))
+    return site_quality(_table(spark, root, "documents"), sites, _table(spark, root, "labels"))
+
+
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's URL is allowed, by rules and else by a model of its text.
 
@@ -88,8 +103,7 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     whose number ends its path. Low quality and toxic documents make their URL a bad one.
     """
     pages, labels = _table(spark, root, "pages"), _table(spark, root, "labels")
-    number = F.regexp_extract(path_of(F.col("url")), r"/([0-9]{1,18})[^/0-9]*/?$", 1)
-    shown = pages.select("url", F.when(number != "", number).cast("bigint").alias("doc_id"))
+    shown = pages.select("url", _shown_document(F.col("url")).alias("doc_id"))
     bad = (F.coalesce("quality", F.lit(1)) == 0) | (F.coalesce("toxic", F.lit(0)) == 1)
     model = fit_url_model(shown.join(labels, "doc_id").select("url", bad.alias("bad")))
     return judge_urls(pages, URL_RULES, model)
