@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docfold.llm.bpe import SPLIT, byte_letters
+from docfold.llm.bpe import SPLIT, byte_letters, encoder_for
 from docfold.llm.shipping import ship_package
 
 # What a cut costs, in tokens of padding: after a document, after a sentence, elsewhere.
@@ -53,6 +53,14 @@ def tokenizer_for(spec: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("corpus", pat_str=SPLIT.pattern, mergeable_ranks=ranks, special_tokens=special), ends
 
 
+def token_ids(spec: bytes, text: str) -> np.ndarray:
+    """The ids of a text. The fast tokenizer gives up on very long runs of white space; then the exact encoder steps in."""
+    try:
+        return tokenizer_for(spec)[0].encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.frombuffer(encoder_for(spec).encode(text), "<u4")
+
+
 def best_cuts(at: list[int], cost: list[int], size: int) -> list[int]:
     """The cheapest cuts of a stream into sequences of at most ``size`` tokens.
 
@@ -150,12 +158,11 @@ class Stream:
 
 def pack_partition(spec: bytes, size: int, end_id: int, block_tokens: int) -> Callable:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, ends_sentence = tokenizer_for(spec)
+        ends_sentence = tokenizer_for(spec)[1]
         stream = Stream(ends_sentence, size, TaskContext.get().partitionId() << 33)
         for batch in batches:
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = tokenizer.encode_to_numpy(text.as_py() or "", allowed_special="all")
-                stream.add(doc, np.append(ids, np.uint32(end_id)))
+                stream.add(doc, np.append(token_ids(spec, text.as_py() or ""), np.uint32(end_id)))
                 if stream.held >= block_tokens:
                     yield stream.flush(last=False)
         if stream.held:

@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 from docfold.llm.bpe import encode_and_decode
 from docfold.llm.chat_format import conversation_digests, escape, format_conversations, read_turns, unescape
-from docfold.llm.packing import best_cuts, pack_documents
+from docfold.llm.packing import best_cuts, pack_documents, token_ids
 
 DOC = "doc_id bigint, text string"
 
@@ -55,6 +55,13 @@ def test_every_token_is_packed_once(table, tokenizer_file):
     assert padding < 0.06 * sum(p.length for p in pieces)
 
 
+def test_very_long_white_space_is_encoded(tokenizer_file):
+    text = "a" + " " * 1_500_000 + "b"
+    with open(tokenizer_file, "rb") as file:
+        ids = token_ids(file.read(), text)
+    assert ids.tolist() == Tokenizer.from_file(tokenizer_file).encode(text, add_special_tokens=False).ids
+
+
 def test_cuts_are_the_cheapest():
     rng = random.Random(2)
     for _ in range(200):
