@@ -156,18 +156,20 @@ def join_subtree(budget: int) -> Callable:
     return links
 
 
-def near_fingerprints(prints: DataFrame, max_bits: int = 2, top_bits: int = 8) -> DataFrame:
+def near_fingerprints(prints: DataFrame, max_bits: int = 2, subtree_prints: int = 1 << 16) -> DataFrame:
     """Links (a, b) that connect the documents of close fingerprints.
 
     ``prints`` has distinct fingerprints (print) with their smallest document
-    (first_doc). ``top_bits`` levels of the trie are walked when dealing out: a
-    subtree also gets the fingerprints of subtrees whose prefix differs in at most
-    ``max_bits`` bits, from the one with the smaller prefix only.
+    (first_doc). The top levels of the trie are walked when dealing out, eight or as many as
+    leave about ``subtree_prints`` fingerprints below a node. A subtree also gets the
+    fingerprints of subtrees whose prefix differs in at most ``max_bits`` bits, from the
+    one with the smaller prefix only.
     """
     ship_package(prints.sparkSession)
-    shares = prints.agg(*[F.avg(F.shiftright("print", b).bitwiseAND(1)).alias(str(b)) for b in range(64)]).first()
-    if shares[0] is None:
+    *shares, n = prints.agg(*[F.avg(F.shiftright("print", b).bitwiseAND(1)).alias(str(b)) for b in range(64)], F.count("*")).first()
+    if not n:
         return prints.select(F.col("first_doc").alias("a"), F.col("first_doc").alias("b"))
+    top_bits = max(8, (n // subtree_prints).bit_length())
     # The trie reads the bits that divide these fingerprints best first.
     bits = sorted(range(64), key=lambda b: (abs(shares[b] - 0.5), b))[:top_bits]
     prefix = sum((F.shiftright("print", b).bitwiseAND(1) * (1 << i) for i, b in enumerate(bits)), F.lit(0))

@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 from docfold.llm.components import connected_components
-from docfold.llm.simhash import close_pairs, near_duplicates
+from docfold.llm.simhash import close_pairs, near_duplicates, near_fingerprints
 from docfold.llm.substring_dedup import remove_repeated_passages
 
 DOC = "doc_id bigint, text string"
@@ -104,6 +104,15 @@ def test_trie_walk_finds_every_close_pair():
         assert found == set(zip(*map(np.ndarray.tolist, np.nonzero(near))))
 
 
+def test_links_are_the_same_however_deep_the_work_is_dealt(table):
+    rng = random.Random(8)
+    prints = {rng.getrandbits(62) for _ in range(60)}
+    prints |= {p ^ 1 << rng.randrange(62) ^ 1 << rng.randrange(62) for p in prints for _ in range(8)}
+    frame = table(list(zip(sorted(prints), range(len(prints)))), "print bigint, first_doc bigint")
+    shallow, deep = (set(connected_components(near_fingerprints(frame, 2, n)).collect()) for n in (1 << 16, 1))
+    assert shallow == deep and len(shallow) > 400
+
+
 def test_components_of_long_chains_and_hubs(table):
     chain = [(i, i + 1) for i in range(1, 40)]
     hub = [(100, i) for i in range(101, 180)] + [(179, 99), (300, 300)]
