@@ -147,7 +147,9 @@ def usable(vector: Column) -> Column:
     return vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0)
 
 
-def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, shard_rows: int = 16_384, beam: int = 128) -> DataFrame:
+def nearest_vectors(
+    vectors: DataFrame, is_query: Column, k: int = 20, shard_rows: int = 16_384, beam: int = 128, query_rows: int = 1 << 17
+) -> DataFrame:
     """For each query row the ``k`` rows of largest inner product, its own row left out.
 
     ``vectors`` has vec_id (whole number) and embedding (array of floats); other columns are
@@ -155,20 +157,24 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, shard_row
     equal scores the smaller id comes first. Null or zero vectors, those with null or non-finite components and
     rows without an id take no part, and vectors are only compared with those of their
     length. Rows that share id and vector count once. The search is approximate: ``beam`` is how many
-    candidates a search keeps in a shard of about ``shard_rows`` vectors.
+    candidates a search keeps in a shard of about ``shard_rows`` vectors. A task
+    answers about ``query_rows`` queries on one shard, so its memory is bounded; more queries
+    take more tasks, each of which builds the shard's graph.
     """
     spark = vectors.sparkSession
     ship_package(spark)
     rows = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).select(
         F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast("array<float>").alias("vector"), is_query.alias("asks")
     )
-    shards = max(1, -(-vectors.count() // shard_rows))
+    n, n_queries = vectors.agg(F.count("*"), F.count_if(is_query)).first()
+    shards, blocks = max(1, -(-n // shard_rows)), max(1, -(-n_queries // query_rows))
+    every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    part_of = lambda seed, parts: F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(parts)).cast("int")
     length = F.size("vector").alias("length")
-    dealt = rows.select("vec_id", "vector", length, F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"))
-    asked = rows.where("asks").select(
-        F.col("vec_id").alias("query_id"), "vector", length, F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")
-    )
-    found = dealt.distinct().groupBy("shard", "length").cogroup(asked.distinct().groupBy("shard", "length")).applyInArrow(search_shard(k, beam), FOUND)
+    dealt = rows.select("vec_id", "vector", length, part_of(0, shards).alias("shard")).distinct().withColumn("block", every(blocks))
+    asked = rows.where("asks").select(F.col("vec_id").alias("query_id"), "vector", length, part_of(1, blocks).alias("block")).distinct()
+    task = ["shard", "block", "length"]
+    found = dealt.groupBy(*task).cogroup(asked.withColumn("shard", every(shards)).groupBy(*task)).applyInArrow(search_shard(k, beam), FOUND)
     merged = found.groupBy("query_id").agg(F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, k).alias("found"))
     return merged.select("query_id", F.posexplode("found").alias("rank", "hit")).select(
         "query_id", (F.col("rank") + 1).alias("rank"), "hit.vec_id", (-F.col("hit.minus_score")).alias("score")

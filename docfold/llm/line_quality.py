@@ -23,6 +23,7 @@ from docfold.llm.shipping import ship_package
 from docfold.llm.words import IS_SPACE, STEP, Words, blocks, mix, sequence_hashes
 
 SYMBOLS = b"#*$%&|<>"
+RUN_LINES = 32  # lines that training sees as one chain
 # What a line looks like: a constant, then shares of characters or words between 0 and 1.
 FEATURES = ["constant", "capitals", "symbols", "exclamations", "digits", "repeats", "short", "no_stop"]
 MEASURES = (
@@ -117,22 +118,20 @@ class LineModel:
 def train_lines(lines: Lines, good: np.ndarray, rounds: int = 2, steps: int = 80, rate: float = 2.0) -> LineModel:
     """Fit the field to lines whose text is good or bad, by gradient ascent on its likelihood.
 
-    ``good`` has one value per line. Without examples of both kinds every line is content.
+    ``lines`` are short texts, or parts of longer ones; ``good`` has one value per line. Without examples of both kinds every line is content.
     """
     if not len(good) or good.all() or not good.any():
         return LineModel(np.eye(len(FEATURES))[0], np.zeros((2, 2)))
     number = np.unique(lines.text, return_inverse=True)[1]
     first = np.flatnonzero(np.concatenate([[True], number[1:] != number[:-1]]))
     place = np.arange(len(number)) - first[number]
-    near = place < 32  # training looks at the beginning of very long documents; decoding at all lines
-    number, place = number[near], place[near]
     shape = (number.max() + 1, place.max() + 1)
     x = np.zeros((*shape, len(FEATURES)))
-    x[number, place] = lines.features[near]
+    x[number, place] = lines.features
     real = np.zeros(shape, bool)
     real[number, place] = True
     target = np.zeros(shape, int)
-    target[number, place] = good[near]
+    target[number, place] = good
     bad_text = real & (target == 0)
     model = LineModel(np.zeros(len(FEATURES)), np.zeros((2, 2)))
     for _ in range(rounds):
@@ -242,15 +241,16 @@ def _sample_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for doc, text, good in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "good"))):
             words = Words([(text or "").encode("utf-8", "replace")])
             lines = line_features(words, words.hashes())
-            if len(lines.words):
-                yield pa.RecordBatch.from_pylist([{"doc_id": doc, "good": good, "features": lines.features.tobytes()}])
+            runs = [lines.features[at : at + RUN_LINES] for at in range(0, len(lines.words), RUN_LINES)]
+            if runs:
+                yield pa.RecordBatch.from_pylist([{"doc_id": doc, "run": i, "good": good, "features": r.tobytes()} for i, r in enumerate(runs)])
 
 
-def fit_line_model(docs: DataFrame, labels: DataFrame, max_docs: int = 1500) -> LineModel:
+def fit_line_model(docs: DataFrame, labels: DataFrame, max_docs: int = 1500, max_runs: int = 3000) -> LineModel:
     """Train the line model from documents labelled by ``quality`` (1 good, 0 bad).
 
-    Learns from at most ``max_docs`` labelled documents, the same ones on every run, so
-    what reaches Spark's driver is bounded. Without labels every line counts as content.
+    Learns from at most ``max_docs`` labelled documents, cut into runs of 32 lines of which at most ``max_runs``
+    from anywhere in them reach Spark's driver, the same ones every time. Without labels every line counts as content.
     """
     ship_package(docs.sparkSession)
     chosen = (
@@ -261,7 +261,8 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, max_docs: int = 1500) ->
         .limit(max_docs)
     )
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    rows = sample.mapInArrow(_sample_lines, "doc_id bigint, good boolean, features binary").orderBy("doc_id", "features").limit(2 * max_docs).collect()
+    runs = sample.mapInArrow(_sample_lines, "doc_id bigint, run bigint, good boolean, features binary")
+    rows = runs.orderBy(F.xxhash64("doc_id", "run"), "doc_id", "run", "features").limit(max_runs).collect()
     features = [np.frombuffer(r.features).reshape(-1, len(FEATURES)) for r in rows]
     sizes = [len(f) for f in features]
     empty = np.zeros((0, len(FEATURES)))

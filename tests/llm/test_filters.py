@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from docfold.llm.graph_search import nearest_vectors
 from docfold.llm.jobs import URL_RULES
-from docfold.llm.line_quality import LineModel, fit_line_model, line_quality
+from docfold.llm.line_quality import LineModel, fit_line_model, line_features, line_quality
 from docfold.llm.toxicity import FuzzyLexicon, edits_allowed, fit_toxicity, toxicity
 from docfold.llm.url_filter import UrlModel, fit_url_model, judge_urls
+from docfold.llm.words import Words
 
 DOC = "doc_id bigint, text string"
 CALM = "the river runs past an old mill where people meet on warm evenings and talk about boats".split()
@@ -109,6 +110,16 @@ def test_boilerplate_lines_decide(table):
     assert len(judged) > 60 and all(r.q.kept == (r.doc_id % 3 > 0) for r in judged)
 
 
+def test_training_sees_all_parts_of_long_documents(table):
+    """Bad documents begin like good ones and only turn to junk after many lines."""
+    line = lambda junk: " | ".join(w.upper() for w in CALM[:9]) if junk else " ".join(CALM[:12]) + "."
+    docs = [(i, "\n".join(line(i % 2 and n >= 40) for n in range(200))) for i in range(40)]
+    model = fit_line_model(table(docs, DOC), table([(i, 1 - i % 2) for i in range(40)], "doc_id bigint, quality int"))
+    words = Words([(line(False) + "\n" + line(True)).encode()])
+    lines = line_features(words, words.hashes())
+    assert model.label(lines.features, np.arange(2)).tolist() == [True, False]
+
+
 def test_viterbi_is_the_best_labelling():
     rng = np.random.default_rng(5)
     for _ in range(100):
@@ -153,7 +164,7 @@ def test_vector_search_against_brute_force(table):
     vectors[1000:2000] = vectors[0]  # a third of all rows are equal
     odd = [(9000, None), (9001, [0.0] * 16), (9002, [None] + [1.0] * 15), (9003, [float("nan")] * 16), (9004, []), (None, [1.0] * 16), (9005, [1.0, 2.0])]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + odd
-    found = nearest_vectors(table(rows, "vec_id bigint, embedding array<float>"), F.col("vec_id") % 20 == 0, k=10, shard_rows=1000).collect()
+    found = nearest_vectors(table(rows, "vec_id bigint, embedding array<float>"), F.col("vec_id") % 20 == 0, k=10, shard_rows=1000, query_rows=60).collect()
     exact = vectors.astype(np.float64)
     hits = total = 0
     for q in range(0, 3000, 20):
