@@ -3,6 +3,7 @@
     python -m docfold sync --catalog s3a://b/catalog --store s3a://b/index --seed s3a://b/old_index
     python -m docfold reconcile --catalog ... --store ... --deletes s3a://b/deletes/2021-06-30
     python -m docfold rebuild --catalog ... --store ...
+    python -m docfold snapshot --jdbc database.json --out s3a://b/copies
     python -m docfold export --catalog ... --out s3a://b/bulk/2021-06-30
 """
 
@@ -17,6 +18,7 @@ from pyspark.sql import SparkSession
 from docfold.catalog import Catalog
 from docfold.operators import bulk
 from docfold.operators import documents as docs
+from docfold.plans.snapshot import take_snapshot
 from docfold.plans.sync import MOVIES, rebuild_index, reconcile, sync_incremental
 from docfold.session import build_session
 from docfold.sinks.ndjson import write_ndjson
@@ -56,6 +58,11 @@ def _parser() -> argparse.ArgumentParser:
     rec.add_argument("--index-name", default="movie_test")
     rec.add_argument("--allow-empty-source", action="store_true", help="empty the index if the source is empty")
 
+    snapshot = jobs.add_parser("snapshot", help="copy the source tables under the date of the copy")
+    common(snapshot, store=False)
+    snapshot.add_argument("--out", required=True, help="folder of all copies")
+    snapshot.add_argument("--date", type=dt.date.fromisoformat, default=dt.date.today(), help="date of the copy, today by default")
+
     export = jobs.add_parser("export", help="write every film document as bulk NDJSON files")
     common(export, store=False)
     export.add_argument("--out", required=True)
@@ -81,6 +88,9 @@ def main(argv: list[str] | None = None) -> str:
         index_docs = docs.to_index_form(docs.build_documents(catalog))
         write_ndjson(bulk.upsert_actions(index_docs, args.index_name), args.out, args.max_actions_per_file)
         summary = f"exported to {args.out}"
+    elif args.job == "snapshot":
+        take_snapshot(spark, catalog, args.out, args.date)
+        summary = f"copied the source tables to {args.out} for {args.date}"
     else:
         store = IndexStore(spark, args.store, seeds={MOVIES: args.seed} if args.seed else None)
         if args.job == "sync":

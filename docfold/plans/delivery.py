@@ -13,13 +13,13 @@ from docfold.operators import documents as docs
 from docfold.operators import index as ix
 from docfold.operators.changes import DEFAULT_MARK, Mark
 from docfold.plans.changes import DEFAULT_INDEX
-from docfold.plans.sync import GENRES, PERSONS, collect_marks, genre_lookup, person_lookup
+from docfold.plans.sync import GENRES, MOVIES, PERSONS, collect_marks, genre_lookup, person_lookup
 from docfold.session import materialize, run_dir
 from docfold.sinks.bulk_send import Sender, SpoolSender, send_bulk
 from docfold.sinks.store import IndexStore
-from docfold.sources.bulk_responses import bulk_errors, bulk_unreadable
+from docfold.sources.bulk_responses import bulk_errors, bulk_items, bulk_unreadable
 from docfold.sources.schemas import INDEX_DOCUMENT
-from docfold.sources.tables import table_path
+from docfold.sources.tables import read_table, table_path
 
 CREDIT_KEY = ["film_work_id", "person_id", "role"]
 GENRE_KEY = ["film_work_id", "genre_id"]
@@ -127,6 +127,31 @@ def deliver(
     return actions
 
 
+def latest_changes(catalog: Catalog, mark: Mark) -> DataFrame:
+    """``id, changed_at``: films affected since the mark, with the latest edit of the film, its people or its genres.
+
+    Older edits cannot be the latest of an affected film, so they are left out before any join.
+    """
+    edits = [changes.changed_since(catalog.film, mark).select("id", "modified")]
+    for links, target, fk in ((catalog.person_film, catalog.person, "person_id"), (catalog.genre_film, catalog.genre, "genre_id")):
+        edited = changes.changed_since(target, mark).select(F.col("id").alias(fk), "modified")
+        edits.append(links.select("film_work_id", fk).join(edited, fk).select(F.col("film_work_id").alias("id"), "modified"))
+    latest = reduce(DataFrame.unionByName, edits).groupBy("id").agg(F.max("modified").alias("changed_at"))
+    return latest.join(catalog.film.select("id"), "id", "left_semi")
+
+
+def find_undelivered(catalog: Catalog, responses: DataFrame, mark: Mark, index_name: str = MOVIES) -> DataFrame:
+    """``id, changed_at, written_at``: films whose latest change no accepted write has followed.
+
+    ``written_at`` is the latest response that accepted the film's document, null if none did. ``index_name``
+    is the film index as the responses name it.
+    """
+    accepted = bulk_items(responses).where((F.col("index") == index_name) & (F.col("action") != "delete") & ~F.col("rejected"))
+    written = accepted.groupBy("id").agg(F.max("sent_at").alias("written_at"))
+    late = F.col("written_at").isNull() | (F.col("written_at") <= F.col("changed_at"))
+    return latest_changes(catalog, mark).join(written, "id", "left").where(late)
+
+
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
@@ -137,6 +162,11 @@ def removed_links(spark: SparkSession, root: str) -> DataFrame:
     return films_with_removed_links(Catalog.read(spark, root), *before)
 
 
+def undelivered_films(spark: SparkSession, root: str, mark: Mark = DEFAULT_MARK) -> DataFrame:
+    """Films whose latest change never reached the search service, though the mark may have moved past it."""
+    return find_undelivered(Catalog.read(spark, root), read_table(spark, root, "bulk_responses"), mark)
+
+
 def lookup_drift(spark: SparkSession, root: str) -> DataFrame:
     """Genre and person lookup documents that differ from what the source gives now."""
     catalog = Catalog.read(spark, root)

@@ -1,5 +1,20 @@
 """DuckDB SQL stating what the delivery reports return."""
 
+from docfold.plans.changes_sql import AFFECTED_FILMS_SQL
+from docfold.plans.responses_sql import BULK_ITEMS
+
+UNDELIVERED_FILMS_SQL = f"""{BULK_ITEMS},
+edits AS (
+    SELECT id, modified FROM film_work
+    UNION ALL SELECT l.film_work_id, p.modified FROM person_film_work l JOIN person p ON p.id = l.person_id
+    UNION ALL SELECT l.film_work_id, g.modified FROM genre_film_work l JOIN genre g ON g.id = l.genre_id
+),
+changed AS (SELECT id, max(modified) AS changed_at FROM edits WHERE id IN (SELECT id FROM ({AFFECTED_FILMS_SQL})) GROUP BY id),
+written AS (SELECT id, max(sent_at) AS written_at FROM items WHERE "index" = 'movies' AND action <> 'delete' AND NOT rejected GROUP BY id)
+SELECT c.id, changed_at, written_at FROM changed c LEFT JOIN written w ON w.id = c.id
+WHERE written_at IS NULL OR written_at <= changed_at
+"""
+
 REMOVED_LINKS_SQL = """
 WITH lost AS (
     SELECT film_work_id AS id, true AS credit FROM person_film_work_before b WHERE NOT EXISTS (

@@ -1,7 +1,7 @@
 """DuckDB SQL stating what the response and sync-state jobs return."""
 
 # Items of readable bulk responses (copies removed), one row per item.
-_BULK_ITEMS = """
+BULK_ITEMS = """
 WITH r AS (SELECT DISTINCT response_id, sent_at, body FROM bulk_responses),
 v AS (SELECT response_id, sent_at, CASE WHEN json_valid(body) THEN body END::JSON AS j FROM r),
 ok AS (
@@ -27,11 +27,11 @@ items AS (
 )
 """
 
-BULK_ERRORS_SQL = f"""{_BULK_ITEMS}
+BULK_ERRORS_SQL = f"""{BULK_ITEMS}
 SELECT response_id, position, action, "index", id, status, error_type, reason FROM items WHERE rejected
 """
 
-BULK_ERROR_SUMMARY_SQL = f"""{_BULK_ITEMS}
+BULK_ERROR_SUMMARY_SQL = f"""{BULK_ITEMS}
 SELECT "index", action, status, error_type, count(*) AS items FROM items WHERE rejected GROUP BY ALL
 """
 
@@ -47,7 +47,7 @@ FROM v
 WHERE NOT coalesce(json_type(j) = 'OBJECT' AND json_type(j, '$.items') = 'ARRAY', false)
 """
 
-PENDING_RETRIES_SQL = f"""{_BULK_ITEMS}
+PENDING_RETRIES_SQL = f"""{BULK_ITEMS}
 SELECT "index", id, action, status, error_type, response_id FROM items
 QUALIFY row_number() OVER (PARTITION BY "index", id ORDER BY sent_at DESC, response_id DESC, position DESC) = 1
   AND rejected

@@ -5,7 +5,7 @@ from docfold.plans.documents_sql import FILM_INDEX_DOCUMENTS_SQL, FILM_WIDE_ROWS
 from docfold.plans.index_sql import STALE_IDS_SQL
 
 
-def _upserted(delta_sql: str) -> str:
+def upserted(delta_sql: str) -> str:
     return f"""
 SELECT * FROM film_index i WHERE i.id NOT IN (SELECT id FROM ({delta_sql}))
 UNION ALL
@@ -13,11 +13,11 @@ SELECT * FROM ({delta_sql})
 """
 
 
-FILM_INDEX_REBUILD_SQL = _upserted(FILM_INDEX_DOCUMENTS_SQL)
+FILM_INDEX_REBUILD_SQL = upserted(FILM_INDEX_DOCUMENTS_SQL)
 
-INCREMENTAL_SYNC_SQL = _upserted(SYNC_DELTA_SQL)
+INCREMENTAL_SYNC_SQL = upserted(SYNC_DELTA_SQL)
 
-INDEX_UPSERT_SQL = _upserted(
+INDEX_UPSERT_SQL = upserted(
     index_documents_sql(
         f"SELECT * FROM ({FILM_WIDE_ROWS_SQL}) w WHERE w.id IN "
         f"(SELECT id FROM film_work WHERE modified > {MARK_SQL})"

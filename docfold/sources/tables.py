@@ -15,17 +15,25 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table of a catalog folder with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+    """Read one table of a catalog folder with its declared schema; a missing column is an error."""
+    path = table_path(root, name)
+    require_columns(spark.read.parquet(path), TABLES[name])
+    return spark.read.schema(TABLES[name]).parquet(path)
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select and cast ``df`` to ``schema``; names match case-insensitively (databases
-    often fold unquoted names to upper case). A missing column is an error: without
+def require_columns(df: DataFrame, schema: T.StructType) -> dict[str, str]:
+    """The column of ``df`` for each lower-case name. A missing column is an error: without
     ``modified``, for example, no change would ever be found."""
     present = {c.lower(): c for c in df.columns}
     if missing := [f.name for f in schema.fields if f.name.lower() not in present]:
         raise ValueError(f"the source table lacks the columns {', '.join(missing)}")
+    return present
+
+
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Select and cast ``df`` to ``schema``; names match case-insensitively (databases
+    often fold unquoted names to upper case)."""
+    present = require_columns(df, schema)
     return df.select([F.col(present[f.name.lower()]).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
@@ -45,12 +53,16 @@ def read_jdbc(
     With ``partition_column`` (a numeric, date or timestamp column) and bounds,
     Spark issues ``num_partitions`` range queries at once instead of one
     cursor; filters on the result are pushed into each query's WHERE clause.
+    Spark then reads timestamps as instants, so the Java processes must run in the
+    session's time zone; otherwise wall-clock values arrive as they are.
     Credentials travel in ``properties`` and are never logged.
     """
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)
-    if partition_column is not None:
+    if partition_column is None:
+        reader = reader.option("preferTimestampNTZ", "true")
+    else:
         reader = (
             reader.option("partitionColumn", partition_column)
             .option("lowerBound", str(lower_bound))

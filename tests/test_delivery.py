@@ -1,12 +1,13 @@
 """Delivery to a live service: the marks advance only when every request was accepted."""
 
+import datetime as dt
 import json
 import os
 
 import pytest
 
 from docfold.catalog import Catalog
-from docfold.plans.delivery import RefusedError, deliver
+from docfold.plans.delivery import RefusedError, deliver, find_undelivered
 from docfold.plans.sync import resend_actions
 from docfold.sinks.store import IndexStore
 from docfold.sources.bulk_responses import bulk_errors, pending_retries
@@ -45,6 +46,19 @@ def test_marks_wait_for_acceptance(spark, scratch):
     assert [r.id for r in store.read("rejects").collect()] == ["f1"]
 
 
+def test_changes_that_never_arrived(spark, scratch):
+    catalog = Catalog.read(spark, write_catalog(os.path.join(scratch, "cat")))
+    item = lambda action, film, **more: {action: {"_index": "movies", "_id": film, **more}}
+    later = NEW + dt.timedelta(hours=1)
+    sent = [  # made-up responses: f1 accepted afterwards, f3 rejected afterwards, f4 accepted at the moment of its edit
+        (1, later, "movies", json.dumps({"items": [item("index", "f1"), item("index", "f3", error="full"), item("delete", "f4")]})),
+        (2, NEW, "movies", json.dumps({"items": [item("index", "f4", error=None)]})),
+        (3, later, "movies", '{"items": [{"index": {"_index": "movies", "_id": "f3"'),
+    ]
+    rows = find_undelivered(catalog, spark.createDataFrame(sent, BULK_RESPONSES), MARK).collect()
+    assert sorted(map(tuple, rows)) == [("f3", NEW, None), ("f4", NEW, NEW)]
+
+
 def test_text_errors_are_rejections_too(spark):
     body = json.dumps({"items": [{"index": {"_index": "movies", "_id": "a", "error": "full"}}, {"index": {"_index": "movies", "_id": "b", "error": {"type": "t", "reason": "r"}}}, {"index": {"_index": "movies", "_id": "c", "error": None}}]})
     responses = spark.createDataFrame([(1, NEW, "movies", body)], BULK_RESPONSES)
