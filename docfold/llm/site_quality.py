@@ -81,7 +81,7 @@ def site_quality(docs: DataFrame, sites: DataFrame, labels: DataFrame, max_docs:
         return docs.select("doc_id", score.alias("text_score"), score.alias("site_prior"), score.alias("score"), (score >= threshold).alias("kept"))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
     chosen = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
-    sample = materialize(docs.join(F.broadcast(chosen), "doc_id").select(F.col("good").cast("double").alias("label"), *text_features(F.col("text"))))
+    sample = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("good").cast("double").alias("label"), *text_features(F.col("text"))))
     model: LogisticRegressionModel = LogisticRegression(regParam=0.001, maxIter=50).fit(vectors.transform(sample))
     judged = model.transform(vectors.transform(docs.select("doc_id", *text_features(F.col("text")))))
     judged = judged.select("doc_id", vector_to_array("probability")[1].alias("text_score"))
