@@ -209,38 +209,43 @@ def wide_rows(catalog: Catalog, links_per_bucket: int = 10_000) -> DataFrame:
     that do not exist leave their columns null. This is the row shape the
     load folds; ``build_documents`` reaches the same documents without it.
 
-    A film with more than ``links_per_bucket`` credit links gets a bucket for each such
-    number of them. Its links are dealt out by their own id, so equal credits spread too, and
-    its genre links are copied to every bucket: many tasks form its pairings.
+    A film with more than ``links_per_bucket`` credit or genre links gets a bucket for each such
+    number of them. Links are dealt out by their own id, so equal ones spread too, and each is
+    copied to every bucket of the other kind: many tasks form the film's pairings.
     """
-    buckets = (
-        catalog.person_film.groupBy(F.col("film_work_id").alias("id"))
-        .agg(F.ceil(F.count("*") / links_per_bucket).cast("int").alias("_buckets"))
-        .where("_buckets > 1")
-    )
-    own_buckets = F.coalesce("_buckets", F.lit(1))
-    every_bucket = F.explode(F.sequence(F.lit(0), own_buckets - 1)).alias("_bucket")
+    def buckets(links: DataFrame, name: str) -> DataFrame:
+        count = F.ceil(F.count("*") / links_per_bucket).cast("int")
+        return links.groupBy(F.col("film_work_id").alias("id")).agg(count.alias(name)).where(F.col(name) > 1)
+
+    def own(count: str) -> Column:
+        return F.pmod(F.xxhash64("_link"), F.coalesce(count, F.lit(1))).cast("int")
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.coalesce(count, F.lit(1)) - 1))
+
+    grid = buckets(catalog.person_film, "_credit_buckets").join(buckets(catalog.genre_film, "_genre_buckets"), "id", "full")
     persons = catalog.person.select(
         F.col("id").alias("_pid"), F.col("id").alias("person_id"), full_name("first_name", "last_name").alias("person_name")
     )
     credits = (
-        catalog.person_film.select(F.col("film_work_id").alias("id"), F.col("id").alias("_link"), F.col("person_id").alias("_pid"), "role", F.lit(True).alias("_credit"))
+        catalog.person_film.select(F.col("film_work_id").alias("id"), F.col("id").alias("_link"), F.col("person_id").alias("_pid"), "role")
         .join(persons, "_pid", "left")
-        .join(buckets, "id", "left")
-        .withColumn("_bucket", F.pmod(F.xxhash64("_link"), own_buckets).cast("int"))
-        .select("id", "_bucket", "_credit", "person_id", "person_name", "role")
+        .join(grid, "id", "left")
+        .select("id", own("_credit_buckets").alias("_c"), every("_genre_buckets").alias("_g"), F.lit(True).alias("_credit"), "person_id", "person_name", "role")
     )
     named = catalog.genre.select(F.col("id").alias("_gid"), F.col("id").alias("genre_id"), F.col("name").alias("genre"))
     genres = (
-        catalog.genre_film.select(F.col("film_work_id").alias("id"), F.col("genre_id").alias("_gid"))
+        catalog.genre_film.select(F.col("film_work_id").alias("id"), F.col("id").alias("_link"), F.col("genre_id").alias("_gid"))
         .join(named, "_gid", "left")
-        .join(buckets, "id", "left")
-        .select("id", every_bucket, "genre_id", "genre")
+        .join(grid, "id", "left")
+        .select("id", every("_credit_buckets").alias("_c"), own("_genre_buckets").alias("_g"), F.lit(True).alias("_linked"), "genre_id", "genre")
     )
-    films = catalog.film.select(*SCALARS).join(buckets, "id", "left").select(*SCALARS, "_buckets", every_bucket)
-    # Only a film without any credit keeps a row without one, not an empty bucket of a film with many.
-    with_credits = films.join(credits, ["id", "_bucket"], "left").where("_buckets is null or _credit")
-    return with_credits.join(genres, ["id", "_bucket"], "left").select(*WIDE_COLUMNS)
+    films = catalog.film.select(*SCALARS).join(grid, "id", "left")
+    films = films.withColumn("_c", every("_credit_buckets")).withColumn("_g", every("_genre_buckets"))
+    # Only a film without any link of a kind keeps a row without one, not an empty bucket of a film with many.
+    with_credits = films.join(credits, ["id", "_c", "_g"], "left").where("_credit_buckets is null or _credit")
+    with_both = with_credits.join(genres, ["id", "_c", "_g"], "left").where("_genre_buckets is null or _linked")
+    return with_both.select(*WIDE_COLUMNS)
 
 
 def fold_wide(wide: DataFrame, dedupe: str = "name") -> DataFrame:

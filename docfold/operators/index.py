@@ -43,19 +43,42 @@ def document_count(index: DataFrame) -> DataFrame:
     return index.agg(F.count_distinct("id").alias("documents"))
 
 
+def _from_position(keyed: DataFrame, position: int) -> tuple[DataFrame, int]:
+    """The rows from the second of ``_ts`` on that holds a position, and how many lie before it.
+
+    Counts per day, then per second of one day, so the counts stay few. Rows without a time come last.
+    """
+    day = F.to_date("_ts")
+    second = F.hour("_ts") * 3600 + F.minute("_ts") * 60 + F.second("_ts")
+    skipped, found = 0, []
+    for slot in (day, second):
+        same_day = keyed.where(day.eqNullSafe(F.lit(found[0]).cast("date"))) if found else keyed
+        running = F.sum("n").over(Window.orderBy(F.col("slot").asc_nulls_last()))
+        slots = same_day.groupBy(slot.alias("slot")).agg(F.count("*").alias("n")).withColumn("before", running - F.col("n"))
+        first = slots.where(F.col("before") <= position - skipped).orderBy(F.desc("before")).first()
+        if first is None:
+            return keyed, 0
+        found.append(first.slot)
+        skipped += first.before
+    if found[0] is None:
+        return keyed.where(day.isNull()), skipped
+    return keyed.where(day.isNull() | (day > F.lit(found[0])) | ((day == F.lit(found[0])) & (second >= found[1]))), skipped
+
+
 def page(index: DataFrame, page_no: int = 2, size: int = 15) -> DataFrame:
     """``position, id, created``: one page of the index in creation order.
 
     ``created`` text is read as a timestamp; null or unreadable text sorts
-    last, ties by id. The first (page_no + 1) * size rows are taken with a
-    distributed top-k, so only one page's worth of rows per partition moves.
+    last, ties by id. Documents are counted by creation time first, so ranking
+    starts in the second that holds the page's first row, however deep the page lies.
     """
     if page_no < 0 or size <= 0:
         raise ValueError("page_no must be >= 0 and size > 0")
     order = [F.col("_ts").asc_nulls_last(), F.col("id").asc()]
     keyed = index.select("id", "created", F.col("created").try_cast("timestamp_ntz").alias("_ts"))
-    top = keyed.orderBy(*order).limit((page_no + 1) * size)
-    numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*order)) - 1)
+    later, skipped = _from_position(keyed, page_no * size)
+    top = later.orderBy(*order).limit((page_no + 1) * size - skipped)
+    numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*order)) - 1 + skipped)
     return numbered.where(F.col("position") >= page_no * size).select(
         F.col("position").cast("bigint").alias("position"), "id", "created"
     )

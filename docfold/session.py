@@ -66,7 +66,8 @@ def shared_dir(spark: SparkSession) -> str:
         configured = context_dir
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder that every executor can reach"
         )

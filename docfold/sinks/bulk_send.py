@@ -69,11 +69,11 @@ class SpoolSender:
     """Drop each body as one file into a spool folder for a shipper to deliver.
 
     The folder may be a local path or any URI that ``pyarrow.fs`` opens
-    (HDFS, object stores); the response is a receipt naming the file.
+    (HDFS, object stores; ``s3a://`` is read as ``s3://``); the response is a receipt naming the file.
     """
 
     def __init__(self, folder: str):
-        self.folder = folder.rstrip("/")
+        self.folder = folder.rstrip("/").replace("s3a://", "s3://", 1)
 
     def __call__(self, body: bytes) -> str:
         from pyarrow import fs

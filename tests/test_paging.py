@@ -42,3 +42,15 @@ def test_sliced_read_returns_every_id(spark):
     assert got.rdd.getNumPartitions() == 7
     assert sorted(r.id for r in got.collect()) == ids
     assert got.groupBy("id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_deep_pages_equal_the_whole_order(spark):
+    # Made-up documents: many in one second, some without a readable time, several days.
+    times = ["2021-01-01 10:00:00", "2021-01-01 10:00:00.5", "2021-01-02 00:00:00", "2021-01-02 23:59:59", "None", None]
+    rows = [(f"d{n:03d}", times[n * n % 6]) for n in range(120)]
+    index = spark.createDataFrame(rows, "id string, created string")
+    ordered = sorted(rows, key=lambda r: (r[1] in (None, "None"), "" if r[1] in (None, "None") else r[1], r[0]))
+    for number in (0, 3, 7, 11, 12, 30):
+        got = [(r.position, r.id, r.created) for r in page(index, number, 10).orderBy("position").collect()]
+        assert got == [(number * 10 + i, *r) for i, r in enumerate(ordered[number * 10 : number * 10 + 10])]
+    assert page(index.limit(0), 2, 10).count() == 0
