@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import pandas as pd
 import regex
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -147,6 +148,18 @@ def is_quoted(words: list[str], at: int) -> bool:
     return opened and closed
 
 
+def surroundings(words: list[str], at: int) -> tuple[str, str]:
+    """Digests of the words before and after a word; equal ones tell copies of a passage.
+
+    A side cut short by the start or end of the text says too little alone and takes in the other.
+    """
+    before, after = words[max(0, at - WINDOW) : at], words[at + 1 : at + 1 + WINDOW]
+    whole = [*before, "", *after]
+    sides = (side if len(side) == WINDOW else whole for side in (before, after))
+    left, right = (xxhash.xxh64_hexdigest(" ".join(side).encode("utf-8", "replace")) for side in sides)
+    return left, right
+
+
 def find_hits(text: str | None, seen: SeenWords) -> dict[Hit, bool]:
     """The kinds of hits in a text, and whether each is only quoted."""
     words = (text or "").lower().split()
@@ -201,8 +214,9 @@ def learn_terms(sample: DataFrame, max_terms: int) -> list[str]:
     Only candidates: a long document alone can make a rare word look suspicious.
     """
     words = F.split(F.lower("text"), r"[^\p{L}]+")
-    pairs = F.arrays_zip(words.alias("word"), F.concat(F.array(F.lit("")), words).alias("before"))
-    seen = sample.select("toxic", F.explode(pairs).alias("w")).select("toxic", F.col("w.word"), F.col("w.before"))
+    before, after = F.concat(F.array(F.lit("")), words), F.slice(words, 2, F.size(words))
+    places = F.arrays_zip(words.alias("word"), before.alias("before"), after.alias("after"))
+    seen = sample.select("toxic", F.explode(places).alias("w")).select("toxic", "w.word", "w.before", "w.after")
     toxic = F.col("toxic").cast("int")
     by_word = seen.where("length(word) >= 4").distinct().groupBy("word").agg(F.sum(toxic).alias("bad"), F.sum(1 - toxic).alias("good"))
     stems = F.transform(F.sequence(F.lit(4), F.least(F.length("word"), F.lit(8))), lambda n: F.substring("word", 1, n))
@@ -225,8 +239,9 @@ def learn_terms(sample: DataFrame, max_terms: int) -> list[str]:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 12_000, max_terms: int = 2000) -> ToxicityModel:
     """Learn the lexicon and what its hits are worth from labelled documents.
 
-    Evidence for a kind of hit is the number of different words before the first such hit of
-    each document, so that copies of one document do not make all its words suspicious.
+    Evidence for a kind of hit is the number of documents with it, told apart by the words around the
+    first such hit. Those that share all words before or after it are copies and count once, so that
+    copies of one document do not make all its words suspicious.
 
     ``labels`` has doc_id and toxic (1 or 0). At most ``max_docs`` labelled documents are used, the same
     ones on every run, and at most ``max_terms`` stems reach Spark's driver. Without
@@ -249,18 +264,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 12_000, max
             found = []
             for text, toxic in zip(batch["text"], batch["toxic"]):
                 words = text.lower().split()
-                kinds: dict[Hit, str] = {}
+                kinds: dict[Hit, tuple[str, str]] = {}
                 for at, hit in enumerate(map(seen.__getitem__, words)):
                     if hit and hit not in kinds:
-                        kinds[hit] = words[at - 1] if at else ""
-                found += [(*kind, toxic, before) for kind, before in kinds.items()]
-            yield pd.DataFrame(found, columns=["term", "edits", "toxic", "before"])
-
-    kinds = sample.mapInPandas(first_hits, "term string, edits int, toxic boolean, before string")
-    by_context = kinds.groupBy("term", "edits", "toxic", "before").agg(F.count("*").alias("docs"))
-    counted = by_context.groupBy("term", "edits", "toxic").agg(F.count("*").alias("n"), F.max("docs").alias("top"), F.sum("docs").alias("docs"))
-    # Where one context prevails the documents are copies and count as one.
-    seen = {(r.term, r.edits, r.toxic): 1 if r.toxic and r.top > 0.4 * r.docs else r.n for r in counted.collect()}
+                        kinds[hit] = surroundings(words, at)
+                found += [(*kind, toxic, *around) for kind, around in kinds.items()]
+            yield pd.DataFrame(found, columns=["term", "edits", "toxic", "before", "after"])
+
+    kind = ["term", "edits", "toxic"]
+    hits = sample.mapInPandas(first_hits, "term string, edits int, toxic boolean, before string, after string")
+    places = hits.groupBy(*kind, "before", "after").agg(F.count("*").alias("docs"))
+    # An edited copy differs on one side of the hit and meets the others on the other side.
+    places = places.groupBy(*kind, "before").agg(F.max(F.struct("docs", "after"))["after"].alias("after"))
+    counted = places.groupBy(*kind).agg(F.countDistinct("after").alias("n"))
+    seen = {(r.term, r.edits, r.toxic): r.n for r in counted.collect()}
 
     def share(kind: Hit, prior: float, weight: float) -> float:
         bad, good = seen.get((*kind, True), 0), seen.get((*kind, False), 0)

@@ -66,6 +66,31 @@ def test_toxicity_on_documents_it_has_not_seen(table):
     assert np.mean(held_out) > 0.98
 
 
+def test_terms_mostly_found_after_the_same_word(table):
+    """Half of the uses follow "you"; a large group of lightly edited copies adds nothing of its own."""
+    rng = random.Random(9)
+    docs, labels = [], []
+    for i in range(400):
+        words, toxic = rng.choices(CALM, k=40), i % 10 == 0
+        if toxic:
+            at = rng.randrange(8, 32)
+            words[at] = "grumblix" if i % 20 else "moron"
+            words[at - 1] = "you" if i % 40 < 30 else words[at - 1]
+        elif i == 1:
+            words[20] = "moron"
+        docs.append((i, " ".join(words)))
+        labels.append((i, int(toxic)))
+    copied = rng.choices(CALM, k=20) + ["you", "grumblix"] + rng.choices(CALM, k=9) + ["lanternfish"] + rng.choices(CALM, k=20)
+    for i in range(400, 500):
+        words = list(copied)
+        words[rng.choice([k for k in range(len(words)) if words[k] in CALM])] = f"edit{i}"
+        docs.append((i, " ".join(words)))
+        labels.append((i, 1))
+    model = fit_toxicity(table(docs, DOC), table(labels, "doc_id bigint, toxic int"))
+    assert ("grumblix", 0) in model.worth and ("moron", 0) in model.worth
+    assert "lanternfish" not in model.terms
+
+
 def test_misspelt_and_quoted_terms(table):
     model = fit_toxicity(table([], DOC), table([], "doc_id bigint, toxic int"))
     cases = ["you are an idiot", "you are an idoit", "you are wortless", 'he wrote "what an idiot" to me', "a calm day", "", None]
