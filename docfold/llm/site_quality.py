@@ -46,11 +46,13 @@ def _log_odds(p: Column) -> Column:
 def site_priors(labelled: DataFrame, overall: float) -> DataFrame:
     """(host, path, prior): the shrunken share of good documents of every labelled path.
 
-    ``labelled`` has host, path and good (0 or 1). How strongly a host is drawn to the overall share follows
-    from how much hosts differ: little difference means much shrinking. Labels are counted before they are shuffled.
+    ``labelled`` has doc_id, host, path and good (0 or 1); a document on several paths of a host counts once for the host. How strongly a host is drawn to the overall share follows
+    from how much hosts differ: little difference means much shrinking.
     """
-    paths = materialize(labelled.where("host is not null").groupBy("host", "path").agg(F.sum("good").alias("good"), F.count("*").alias("n")))
-    hosts = paths.groupBy("host").agg(F.sum("good").alias("host_good"), F.sum("n").alias("host_n"))
+    labelled = materialize(labelled.select("doc_id", "host", "path", "good").where("host is not null"))
+    paths = labelled.where("path is not null").groupBy("host", "path").agg(F.sum("good").alias("good"), F.count("*").alias("n"))
+    once = labelled.select("doc_id", "host", "good").distinct()
+    hosts = materialize(once.groupBy("host").agg(F.sum("good").alias("host_good"), F.count("*").alias("host_n")))
     gap = (F.col("host_good") / F.col("host_n") - overall) ** 2
     noise = overall * (1 - overall)
     seen = hosts.where("host_n > 1").agg(F.sum(F.col("host_n") * gap).alias("gap"), F.count("*").alias("hosts"), F.sum("host_n").alias("n")).first()
@@ -65,11 +67,12 @@ def site_priors(labelled: DataFrame, overall: float) -> DataFrame:
 def site_quality(docs: DataFrame, sites: DataFrame, labels: DataFrame, max_docs: int = 6000, threshold: float = 0.5) -> DataFrame:
     """How likely each document is good, from its text and its site.
 
-    ``docs`` has doc_id and text, ``sites`` doc_id, host and path (any number of rows per document, of which the
-    first by host and path counts), ``labels`` doc_id and quality (1 good, 0 bad). The text classifier learns from at most
+    ``docs`` has doc_id and text, ``sites`` doc_id, host and path (any number of rows per document; equal
+    ones count once), ``labels`` doc_id and quality (1 good, 0 bad). The text classifier learns from at most
     ``max_docs`` labelled documents, the same ones on every run; the priors use all labels.
 
     Returns doc_id, text_score, site_prior, score and kept (score at least ``threshold``) for each row of ``docs``. A
+    document on several sites is evidence for each of them, and its prior is the mean over those that have labels. A
     document without a site, or of a site without labels, has the overall share as its prior. Without labels of
     both kinds every score is the overall share, or 1 without any label. Null and empty texts are judged as texts without characters.
     """
@@ -85,13 +88,12 @@ def site_quality(docs: DataFrame, sites: DataFrame, labels: DataFrame, max_docs:
     model: LogisticRegressionModel = LogisticRegression(regParam=0.001, maxIter=50).fit(vectors.transform(sample))
     judged = model.transform(vectors.transform(docs.select("doc_id", *text_features(F.col("text")))))
     judged = judged.select("doc_id", vector_to_array("probability")[1].alias("text_score"))
-    site = sites.where("doc_id is not null and host is not null").groupBy("doc_id").agg(F.min(F.struct("host", "path")).alias("site"))
-    site = site.select("doc_id", "site.host", "site.path")
+    site = sites.where("doc_id is not null and host is not null").select("doc_id", "host", "path").distinct()
     priors = site_priors(good.join(site, "doc_id"), overall)
     exact = priors.where("path is not null").withColumnRenamed("prior", "path_prior")
     by_host = priors.where("path is null").select("host", F.col("prior").alias("host_prior"))
-    known = site.join(exact, ["host", "path"], "left").join(by_host, "host", "left")
-    known = known.select("doc_id", F.coalesce("path_prior", "host_prior").alias("site_prior"))
+    known = site.join(exact, ["host", "path"], "left").join(by_host, "host")
+    known = known.groupBy("doc_id").agg(F.avg(F.coalesce("path_prior", "host_prior")).alias("site_prior"))
     prior = F.coalesce("site_prior", F.lit(overall))
     odds = _log_odds(F.col("text_score")) + _log_odds(prior) - _log_odds(F.lit(overall))
     both = judged.join(known, "doc_id", "left").select("doc_id", "text_score", prior.alias("site_prior"), (1 / (1 + F.exp(-odds))).alias("score"))
