@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from docfold.llm.jobs import TOXIC_FROM, tokenizer_path
 from docfold.llm.line_quality import fit_line_model, line_quality
 from docfold.llm.packing import pack_documents
-from docfold.llm.simhash import near_duplicates
+from docfold.llm.simhash import without_near_duplicates
 from docfold.llm.substring_dedup import remove_repeated_passages
 from docfold.llm.toxicity import fit_toxicity, toxicity
 from docfold.session import run_dir
@@ -34,11 +34,9 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id.
 
-    Of rows that share an id one stays; rows without an id go.
+    Rows that share an id or have none go only if they are near copies.
     """
-    groups = near_duplicates(docs)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    return without_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

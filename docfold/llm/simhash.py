@@ -205,3 +205,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     return marked.join(named, "print", "left").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """One row of each group of near copies: the one with the smallest id.
+
+    Groups are those of ``near_duplicates``, but of rows instead of ids: rows that share an id or have none
+    go only if they are near copies of a row that stays. A row without an id stays only if
+    its whole group has none. Null texts and texts without words are near copies of each other.
+    """
+    ship_package(docs.sparkSession)
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    row_key = F.sha2(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(" "), text).cast("binary"), 256)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), row_key.alias("row_key"))
+    marked = docs.select(fingerprint(text, shingle_words).alias("print"), row.alias("row"))
+    prints = materialize(marked.groupBy("print").agg(F.min("row").alias("row")))
+    # Fingerprints stand for themselves here, as ids may be shared by unlike texts.
+    groups = connected_components(near_fingerprints(prints.select("print", F.col("print").alias("first_doc")), max_bits))
+    grouped = prints.join(groups, F.col("print") == F.col("node"), "left").groupBy(F.coalesce("component", "print"))
+    first = grouped.agg(F.min("row").alias("row")).select("row.row_key")
+    return docs.withColumn("row_key", row_key).join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)

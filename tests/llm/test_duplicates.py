@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from corpus_pipeline import drop_near_copies
 from docfold.llm.components import connected_components
 from docfold.llm.simhash import close_pairs, near_duplicates, near_fingerprints
 from docfold.llm.substring_dedup import remove_repeated_passages
@@ -92,6 +93,20 @@ def test_near_copies_match_brute_force(table):
     assert found == {d: (f"{p:016x}", groups[d]) for d, p in zip(ids, prints)}
 
 
+def test_rows_go_only_as_near_copies(spark, table):
+    rng = random.Random(4)
+    a, b, c, d, e = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(5))
+    docs = [(7, a), (7, b), (3, b), (7, a), (None, c), (None, c), (None, d), (None, a), (9, e), (8, e)]
+    kept = drop_near_copies(spark, table(docs, DOC), "").collect()
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, [(7, a), (3, b), (None, c), (None, d), (8, e)]))
+
+
+def test_single_rows_match_the_groups(spark, table):
+    docs = [(d, t) for d, t in dict(made_up_docs(3)).items() if d is not None]
+    firsts = {r.component_id for r in near_duplicates(table(docs, DOC)).collect()}
+    assert sorted(r.doc_id for r in drop_near_copies(spark, table(docs, DOC), "").collect()) == sorted(firsts)
+
+
 def test_trie_walk_finds_every_close_pair():
     rng = np.random.default_rng(1)
     centres = rng.integers(0, 2**63, 12, dtype=np.uint64)
