@@ -20,10 +20,16 @@ from pyspark.sql import functions as F
 
 from docfold.llm.shipping import ship_package
 
-# Terms of abuse that count before any label is seen.
+# Terms of abuse that count before any label is seen, in English, German, French and Spanish.
+# Terms that one slip turns into an everyday word, such as the French "salaud" into "salad", are left to the labels.
 KNOWN_TERMS = [
     "bastard", "clown", "disgusting", "filth", "idiot", "imbecile", "loser", "moron", "pathetic",
     "scum", "stupid", "trash", "vermin", "worthless",
+    "asshole", "dickhead", "dimwit", "douchebag", "dumbass", "halfwit", "jackass", "lowlife", "motherfucker", "nitwit",
+    "numbskull", "shithead", "sleazebag",
+    "abschaum", "arschloch", "drecksau", "dummkopf", "hurensohn", "schwachkopf", "vollidiot", "vollpfosten",
+    "abruti", "connard", "connasse", "enculé",
+    "estúpido", "gilipollas", "hijoputa", "imbécil", "malnacido", "pendejo",
 ]
 # Words that report what somebody else said.
 REPORTING = {"called", "calling", "insult", "quote", "quoted", "reported", "said", "says", "term", "word", "wrote"}

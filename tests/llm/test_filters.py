@@ -99,6 +99,13 @@ def test_misspelt_and_quoted_terms(table):
     assert min(scores[:3]) >= 0.3 > max(scores[3:]) and scores[3] > scores[4] == scores[5] == scores[6]
 
 
+def test_common_abuse_counts_without_labels(table):
+    model = fit_toxicity(table([], DOC), table([], "doc_id bigint, toxic int"))
+    cases = ["you dimwit", "such a numbskul", "du bist ein Arschloch", "quel connard", "eres un gilipollas", "a salad and a trotting horse"]
+    rows = table(list(enumerate(cases)), DOC).select("doc_id", toxicity(F.col("text"), model)["score"].alias("s")).collect()
+    assert [r.s >= 0.3 for r in sorted(rows)] == [True] * 5 + [False]
+
+
 def plain_measures(text: str | None) -> tuple:
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = list(zip(words, words[1:], words[2:]))
