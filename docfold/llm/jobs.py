@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfold.llm.bpe import encode_and_decode
+from docfold.llm.credentials import find_credentials
 from docfold.llm.graph_search import nearest_vectors
+from docfold.llm.lexical_search import lexical_search
 from docfold.llm.line_quality import fit_line_model, line_quality
 from docfold.llm.packing import pack_documents
 from docfold.llm.simhash import near_duplicates
 from docfold.llm.site_quality import site_quality
+from docfold.llm.source_divergence import source_divergence
 from docfold.llm.substring_dedup import remove_repeated_passages
 from docfold.llm.toxicity import fit_toxicity, toxicity
 from docfold.llm.url_filter import Rule, fit_url_model, host_of, judge_urls, path_of
@@ -118,3 +121,22 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return nearest_vectors(_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def diverging_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in their wording, and the terms each overuses."""
+    return source_divergence(_table(spark, root, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The documents most like each benchmark item."""
+    return lexical_search(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def document_credentials(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds credentials: counts and a digest of the sure ones, and all spans as text."""
+    found = find_credentials(_table(spark, root, "documents"))
+    sure = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
+    as_text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(as_text(sure).cast("binary"), 256).alias("base_sha256"), as_text(F.col("spans")).alias("spans"))
