@@ -13,11 +13,11 @@ from docfold.operators import documents as docs
 from docfold.operators import index as ix
 from docfold.operators.changes import DEFAULT_MARK, Mark
 from docfold.plans.changes import DEFAULT_INDEX
-from docfold.plans.sync import GENRES, MOVIES, PERSONS, collect_marks, genre_lookup, person_lookup
+from docfold.plans.sync import GENRES, MOVIES, PERSONS, collect_marks, genre_lookup, person_lookup, start_marks
 from docfold.session import materialize, run_dir
 from docfold.sinks.bulk_send import Sender, SpoolSender, send_bulk
 from docfold.sinks.store import IndexStore
-from docfold.sources.bulk_responses import bulk_errors, bulk_items, bulk_unreadable
+from docfold.sources.bulk_responses import answered_actions, bulk_errors, bulk_items
 from docfold.sources.schemas import INDEX_DOCUMENT
 from docfold.sources.tables import read_table, table_path
 
@@ -64,7 +64,7 @@ def compare_lookup(stored: DataFrame, current: DataFrame, index_name: str) -> Da
 def live_actions(
     catalog: Catalog,
     stored: dict[str, DataFrame],
-    mark: Mark | None,
+    mark: dict[str, Mark] | Mark | None,
     links_before: tuple[DataFrame, DataFrame] | None = None,
     film_index: str = DEFAULT_INDEX,
     allow_empty_source: bool = False,
@@ -108,19 +108,17 @@ def deliver(
 ) -> DataFrame:
     """Send all changes to a live service, then advance the marks; returns the actions sent.
 
-    Starts from ``mark``, else from the earliest committed one; without any it is a full load. The new
+    Starts from ``mark``, else from the committed mark of each source; without any it is a full load. The new
     marks are read before the changes. Responses and rejected items are kept as tables of the
-    store. Rejected items do not stop the run, but a refused request does: the marks then stay, and the next
-    run sends everything again, which upserts by id absorb.
+    store. Rejected items do not stop the run, but a refused request does, which is one whose response does not
+    answer every action: the marks then stay, and the next run sends everything again, which upserts by id absorb.
     """
-    committed = store.marks()
-    if mark is None and committed:
-        mark = min(committed.values())
-    marks = collect_marks(changes.high_water_marks(catalog, committed or mark))
-    actions = materialize(live_actions(catalog, stored, mark, links_before, allow_empty_source=allow_empty_source))
+    start = start_marks(store.marks() if mark is None else mark)
+    marks = collect_marks(changes.high_water_marks(catalog, start))
+    actions = materialize(live_actions(catalog, stored, start, links_before, allow_empty_source=allow_empty_source))
     responses = send_bulk(actions.select("action", "source"), send, DEFAULT_INDEX, max_actions, max_bytes)
     tables = {"responses": store.stage("responses", responses), "rejects": store.stage("rejects", bulk_errors(responses))}
-    refused = bulk_unreadable(responses).where("problem <> 'no_items'").count()
+    refused = responses.where(answered_actions(F.col("body")) < F.col("actions")).count()
     if refused:
         raise RefusedError(f"the service refused {refused} requests; their responses are in {tables['responses']}")
     store.commit(tables, marks=marks, note="deliver")

@@ -45,6 +45,13 @@ class EmptySourceError(RuntimeError):
     """Raised when delete reconciliation would empty the index from an empty source."""
 
 
+def start_marks(marks: dict[str, Mark | None] | Mark | None) -> dict[str, Mark] | None:
+    """A mark for every source. One that had no edit time yet is read from the beginning; None is a full load."""
+    if marks is not None and not isinstance(marks, dict):
+        return {source: marks for source in SOURCES}
+    return {s: marks.get(s) or BEGINNING for s in SOURCES} if marks and any(marks.values()) else None
+
+
 def collect_marks(marks_df: DataFrame) -> dict[str, dt.datetime | None]:
     """The (three-row) high-water marks as a dict, for the commit record."""
     return {row["source"]: row["high_water"] for row in marks_df.collect()}
@@ -97,6 +104,7 @@ def sync_incremental(
     refresh_lookups: bool = True,
     state_log: DataFrame | None = None,
     track_links: bool = False,
+    compact_after: int = 20,
 ) -> int:
     """Rebuild and upsert the films changed since the mark; advance the marks; return the seq.
 
@@ -106,7 +114,8 @@ def sync_incremental(
     The new upper marks are fixed before the changes are read, and changes
     are taken in (mark - lookback, upper], so rows committed while the run is
     going wait for the next run. Only the changed documents are written, as a
-    segment of the film index; ``IndexStore.compact`` merges segments. Lookup indexes are rewritten in full. The
+    segment of the film index, and ``compact_after`` segments are merged into one version, so reading the index
+    takes as many scans at most. Lookup indexes are rewritten in full. The
     commit comes last: a run stopped before it leaves the previous state,
     and a rerun gives the same index.
 
@@ -115,14 +124,7 @@ def sync_incremental(
     previous snapshot, or whose linked person or genre was deleted: changes
     that move no edit time. It costs one scan of the link tables per run.
     """
-    if mark is None:
-        marks = resume_marks(store, state_log)
-    elif isinstance(mark, dict):
-        marks = dict(mark)
-    else:
-        marks = {source: mark for source in SOURCES}
-    if marks is not None:  # a source that had no edit time yet is read from the beginning
-        marks = {s: marks.get(s) or BEGINNING for s in SOURCES} if any(marks.values()) else None
+    marks = start_marks(resume_marks(store, state_log) if mark is None else mark)
     upper = collect_marks(changes.high_water_marks(catalog, marks))
     tables: dict[str, str] = {}
     if track_links:
@@ -145,7 +147,8 @@ def sync_incremental(
         writes[GENRES] = genre_lookup(catalog)
         writes[PERSONS] = person_lookup(catalog)
     tables.update(store.stage_all(writes))
-    return store.commit(tables, marks=upper, segments={MOVIES: tables[DELTA]} if changed else None, note="incremental")
+    seq = store.commit(tables, marks=upper, segments={MOVIES: tables[DELTA]} if changed else None, note="incremental")
+    return store.compact_from(MOVIES, INDEX_DOCUMENT, compact_after) or seq
 
 
 def upsert_changed(store: IndexStore, catalog: Catalog, mark: Mark) -> int:

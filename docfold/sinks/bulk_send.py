@@ -69,7 +69,8 @@ class SpoolSender:
     """Drop each body as one file into a spool folder for a shipper to deliver.
 
     The folder may be a local path or any URI that ``pyarrow.fs`` opens
-    (HDFS, object stores; ``s3a://`` is read as ``s3://``); the response is a receipt naming the file.
+    (HDFS, object stores; ``s3a://`` is read as ``s3://``). The response is a receipt in the service's own form, with
+    an item for every action and the status 202 of a request taken but not carried out yet.
     """
 
     def __init__(self, folder: str):
@@ -83,7 +84,18 @@ class SpoolSender:
         name = f"{base}/{uuid.uuid4().hex}.ndjson"
         with filesystem.open_output_stream(name) as out:
             out.write(body)
-        return json.dumps({"spooled": name, "bytes": len(body)})
+        return json.dumps({"spooled": name, "bytes": len(body), "errors": False, "items": _taken(body)})
+
+
+def _taken(body: bytes) -> list[dict]:
+    """An item for each action of a bulk body."""
+    items, lines = [], iter(body.splitlines())
+    for line in lines:
+        op, target = next(iter(json.loads(line).items()))
+        items.append({op: {**target, "status": 202}})
+        if op != "delete":
+            next(lines)  # its document
+    return items
 
 
 def _batches(lines: Iterator[str], max_actions: int, max_bytes: int) -> Iterator[list[bytes]]:

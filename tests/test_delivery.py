@@ -9,6 +9,7 @@ import pytest
 from docfold.catalog import Catalog
 from docfold.plans.delivery import RefusedError, deliver, find_undelivered
 from docfold.plans.sync import resend_actions
+from docfold.sinks.bulk_send import SpoolSender
 from docfold.sinks.store import IndexStore
 from docfold.sources.bulk_responses import bulk_errors, pending_retries
 from docfold.sources.schemas import BULK_RESPONSES, FILM
@@ -46,6 +47,24 @@ def test_marks_wait_for_acceptance(spark, scratch):
     assert [r.id for r in store.read("rejects").collect()] == ["f1"]
 
 
+@pytest.mark.parametrize("response", ['{"message": "throttled", "status": 429}', '{"items": []}', '{"items": [{"index"', ""])
+def test_marks_stay_unless_every_action_is_answered(spark, scratch, response):
+    catalog, store = Catalog.read(spark, write_catalog(os.path.join(scratch, "cat"))), IndexStore(spark, os.path.join(scratch, "store"))
+    with pytest.raises(RefusedError):
+        deliver(store, catalog, {}, lambda body: response, MARK)
+    assert store.marks() is None
+
+
+def test_a_source_without_a_mark_is_read_from_the_beginning(spark, scratch):
+    catalog, store = Catalog.read(spark, write_catalog(os.path.join(scratch, "cat"))), IndexStore(spark, os.path.join(scratch, "store"))
+    store.commit({}, marks={"film_work": NEW, "person": NEW, "genre": None})  # genres had no edit time yet
+    spool = SpoolSender(os.path.join(scratch, "spool"))
+    sent = deliver(store, catalog, {}, spool).where("index = 'movie_test'")
+    # Only genre edits are due; f4 has an edited genre, however old the edit is.
+    assert "f4" in {r.id for r in sent.collect()}
+    assert "f3" not in {r.id for r in sent.collect()}
+
+
 def test_changes_that_never_arrived(spark, scratch):
     catalog = Catalog.read(spark, write_catalog(os.path.join(scratch, "cat")))
     item = lambda action, film, **more: {action: {"_index": "movies", "_id": film, **more}}
