@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,29 +13,46 @@ from docfold.sources.schemas import TABLES
 from docfold.sources.tables import read_jdbc, read_table
 
 
-@dataclass(frozen=True)
+Table = DataFrame | Callable[[], DataFrame]
+
+
 class Catalog:
     """The relational source of the film documents.
 
     ``film`` is the root table; ``person_film`` and ``genre_film`` link it
-    many-to-many to ``person`` and ``genre``.
+    many-to-many to ``person`` and ``genre``. Each is given as a DataFrame or as a
+    function that opens it, which is called when a job first needs the table.
     """
 
-    film: DataFrame
-    person: DataFrame
-    genre: DataFrame
-    person_film: DataFrame
-    genre_film: DataFrame
+    def __init__(self, film: Table, person: Table, genre: Table, person_film: Table, genre_film: Table):
+        self._tables = {"film": film, "person": person, "genre": genre, "person_film": person_film, "genre_film": genre_film}
+
+    def _open(self, name: str) -> DataFrame:
+        if not isinstance(self._tables[name], DataFrame):
+            self._tables[name] = self._tables[name]()
+        return self._tables[name]
+
+    film = property(lambda self: self._open("film"))
+    person = property(lambda self: self._open("person"))
+    genre = property(lambda self: self._open("genre"))
+    person_film = property(lambda self: self._open("person_film"))
+    genre_film = property(lambda self: self._open("genre_film"))
+
+    def open_all(self) -> "Catalog":
+        """Open the tables side by side, for jobs that need them all."""
+        with ThreadPoolExecutor(len(self._tables)) as pool:
+            list(pool.map(self._open, self._tables))
+        return self
 
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "Catalog":
-        """Read the five tables of a catalog folder with their declared schemas."""
+        """The five tables of a catalog folder in their declared schemas."""
         return cls(
-            film=read_table(spark, root, "film_work"),
-            person=read_table(spark, root, "person"),
-            genre=read_table(spark, root, "genre"),
-            person_film=read_table(spark, root, "person_film_work"),
-            genre_film=read_table(spark, root, "genre_film_work"),
+            film=partial(read_table, spark, root, "film_work"),
+            person=partial(read_table, spark, root, "person"),
+            genre=partial(read_table, spark, root, "genre"),
+            person_film=partial(read_table, spark, root, "person_film_work"),
+            genre_film=partial(read_table, spark, root, "genre_film_work"),
         )
 
     @classmethod
@@ -74,11 +93,11 @@ class Catalog:
             )
 
         return cls(
-            film=load("film_work"),
-            person=load("person"),
-            genre=load("genre"),
-            person_film=load("person_film_work"),
-            genre_film=load("genre_film_work"),
+            film=partial(load, "film_work"),
+            person=partial(load, "person"),
+            genre=partial(load, "genre"),
+            person_film=partial(load, "person_film_work"),
+            genre_film=partial(load, "genre_film_work"),
         )
 
     def scoped(self, film_ids: DataFrame) -> "Catalog":
@@ -89,9 +108,10 @@ class Catalog:
         Persons and genres stay whole: a scoped film keeps all its links.
         """
         ids = film_ids.select(F.col("id").alias("film_work_id"))
-        return replace(
-            self,
-            film=self.film.join(film_ids.select("id"), "id", "left_semi"),
-            person_film=self.person_film.join(ids, "film_work_id", "left_semi"),
-            genre_film=self.genre_film.join(ids, "film_work_id", "left_semi"),
+        return Catalog(
+            film=lambda: self.film.join(film_ids.select("id"), "id", "left_semi"),
+            person=lambda: self.person,
+            genre=lambda: self.genre,
+            person_film=lambda: self.person_film.join(ids, "film_work_id", "left_semi"),
+            genre_film=lambda: self.genre_film.join(ids, "film_work_id", "left_semi"),
         )

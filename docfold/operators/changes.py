@@ -83,6 +83,7 @@ def affected_films(
     ways no edit time shows (added or removed links); they count as direct.
     The three branches are tagged, unioned and folded with one aggregation.
     """
+    catalog.open_all()
     if not isinstance(marks, dict):
         marks = {"film_work": marks, "person": marks, "genre": marks}
     until = until or {}

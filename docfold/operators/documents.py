@@ -183,6 +183,7 @@ def _assemble(films: DataFrame, people: DataFrame | None, genres: DataFrame | No
 
 def build_documents(catalog: Catalog, dedupe: str = "name") -> DataFrame:
     """One nested document per film, timestamps kept as timestamps."""
+    catalog.open_all()
     people = people_by_role(named_credits(catalog), dedupe=dedupe)
     return _assemble(catalog.film.select(*SCALARS), people, genre_refs(catalog))
 
@@ -213,6 +214,7 @@ def wide_rows(catalog: Catalog, links_per_bucket: int = 10_000) -> DataFrame:
     number of them. Links are dealt out by their own id, so equal ones spread too, and each is
     copied to every bucket of the other kind: many tasks form the film's pairings.
     """
+    catalog.open_all()
     def buckets(links: DataFrame, name: str) -> DataFrame:
         count = F.ceil(F.count("*") / links_per_bucket).cast("int")
         return links.groupBy(F.col("film_work_id").alias("id")).agg(count.alias(name)).where(F.col(name) > 1)

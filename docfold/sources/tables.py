@@ -15,10 +15,8 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table of a catalog folder with its declared schema; a missing column is an error."""
-    path = table_path(root, name)
-    require_columns(spark.read.parquet(path), TABLES[name])
-    return spark.read.schema(TABLES[name]).parquet(path)
+    """Read one table of a catalog folder in its declared schema; a missing column is an error."""
+    return conform(spark.read.parquet(table_path(root, name)), TABLES[name])
 
 
 def require_columns(df: DataFrame, schema: T.StructType) -> dict[str, str]:

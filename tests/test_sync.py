@@ -5,8 +5,10 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from docfold.catalog import Catalog
+from docfold.operators.index import stale_ids
 from docfold.plans.sync import (
     DELTA,
     MOVIES,
@@ -17,7 +19,7 @@ from docfold.plans.sync import (
 )
 from docfold.sinks.store import IndexStore
 from docfold.sources.schemas import INDEX_DOCUMENT
-from tests.golden import NEW, ROWS, write_catalog
+from tests.golden import MARK, NEW, ROWS, write_catalog
 
 LATER = NEW + dt.timedelta(days=5)
 
@@ -162,3 +164,23 @@ def test_tracked_links_catch_removed_links_and_deleted_persons(spark, scratch):
     rebuild_index(rebuilt, Catalog.read(spark, second))
     assert rows_of(tracked) == rows_of(rebuilt)
     assert rows_of(plain) != rows_of(rebuilt)
+
+
+def test_index_reads_stay_flat(spark, scratch):
+    catalog, store = Catalog.read(spark, write_catalog(os.path.join(scratch, "cat"))), IndexStore(spark, os.path.join(scratch, "store"))
+    counts = []
+    for _ in range(5):
+        sync_incremental(store, catalog, MARK, refresh_lookups=False, compact_after=3)
+        counts.append(store.segment_count(MOVIES))
+    assert counts == [1, 2, 0, 1, 2]
+    assert store.read(MOVIES, INDEX_DOCUMENT).count() == 3
+
+
+def test_only_needed_tables_are_opened(spark, scratch):
+    root = write_catalog(os.path.join(scratch, "cat"))
+    films = Catalog.read(spark, root)
+    gone = Catalog.read(spark, os.path.join(scratch, "nowhere"))
+    catalog = Catalog(films.film, lambda: gone.person, lambda: gone.genre, lambda: gone.person_film, lambda: gone.genre_film)
+    assert stale_ids(spark.createDataFrame([("f1",), ("f9",)], "id string"), catalog.film).collect() == [("f9",)]
+    with pytest.raises(AnalysisException):
+        catalog.person
