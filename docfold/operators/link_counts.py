@@ -9,12 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from docfold.catalog import Catalog
 
 ENTRY = ["kind", "target_id", "role"]
-LINK_COUNTS = T.StructType.fromDDL("id string, entries array<struct<kind:string,target_id:string,role:string,links:bigint>>")
+LINK_COUNTS = "id string, entries array<struct<kind:string,target_id:string,role:string,links:bigint>>"
 
 
 def all_links(credits: DataFrame, genres: DataFrame) -> DataFrame:

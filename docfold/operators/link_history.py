@@ -6,12 +6,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from docfold.operators.changes import Mark
 
 LINK = ["kind", "film_work_id", "target_id", "role"]
-HISTORY = T.StructType.fromDDL("kind string, film_work_id string, target_id string, role string, valid_from timestamp_ntz, valid_to timestamp_ntz")
+HISTORY = "kind string, film_work_id string, target_id string, role string, valid_from timestamp_ntz, valid_to timestamp_ntz"
 
 
 def add_copy(history: DataFrame, links: DataFrame, at: Mark, previous: Mark | None) -> DataFrame:
