@@ -4,6 +4,9 @@ Vectors are dealt into shards. In each shard a directed graph links every vector
 near ones in different directions: a greedy search proposes neighbours, and one is
 dropped if a kept neighbour is clearly nearer to it than the vector itself. A beam
 search along these links then answers the queries, and the shards' answers are merged.
+
+Long vectors have large inner products whatever their direction, which misleads a search by distance. So a shard has a graph for
+each band of lengths. Bands are searched from the longest vectors down, as long as their length still allows a better answer.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docfold.llm.shipping import ship_package
 
@@ -35,6 +39,24 @@ class Graph:
             order = rng.permutation(n)
             for at in range(0, n, batch):
                 self._insert(order[at : at + batch])
+        self._reach_all()
+
+    def _reach_all(self) -> None:
+        """Give rows that pruning has cut off a link from the nearest row that is reached and has none such yet."""
+        self.links = np.column_stack([self.links, np.full(len(self.links), -1)])
+        reached = np.zeros(len(self.links), bool)
+        new = np.array([self.entry])
+        while True:
+            while len(new):
+                reached[new] = True
+                new = np.unique(self.links[new])
+                new = new[(new >= 0) & ~reached[new]]
+            if reached.all():
+                break
+            lost = int(np.argmin(reached))
+            free = np.flatnonzero(reached & (self.links[:, -1] < 0))
+            self.links[free[np.argmin(self._distances(self.points[[lost]], free[None])[0])], -1] = lost
+            new = np.array([lost])
 
     def _distances(self, queries: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """Squared distance of each query to its own row of ids, less the query's norm."""
@@ -105,6 +127,48 @@ class Graph:
             self.links[ends[part]] = self._prune(ends[part], np.concatenate([self.links[ends[part]], back], axis=1))
 
 
+class Band:
+    """Vectors of about one length, searched for the largest inner product."""
+
+    def __init__(self, vectors: np.ndarray, norms: np.ndarray, first: int):
+        self.vectors, self.first, self.longest = vectors, first, float(np.sqrt(norms.max()))
+        # With this extra coordinate the nearest point is the one of largest inner product.
+        self.graph = Graph(np.column_stack([vectors, np.sqrt(norms.max() - norms)]) / self.longest)
+
+    def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the best vectors met for each query, and their exact inner products; -inf where there are fewer."""
+        near = self.graph.search(np.column_stack([queries, np.zeros(len(queries))]) / np.linalg.norm(queries, axis=1)[:, None], min(beam, len(self.vectors)))
+        scores = np.matmul(self.vectors[near], queries[:, :, None])[:, :, 0]
+        scores[near < 0] = -np.inf
+        return near + self.first, scores
+
+
+def length_bands(vectors: np.ndarray, ratio: float = 1.1) -> list[Band]:
+    """Bands of vectors in order of falling length, in each of which lengths differ by ``ratio`` at most."""
+    norms = np.einsum("nd,nd->n", vectors, vectors)
+    bands, at = [], 0
+    while at < len(vectors):
+        end = int(np.searchsorted(-norms, -norms[at] / ratio**2, "right"))
+        bands.append(Band(vectors[at:end], norms[at:end], at))
+        at = end
+    return bands
+
+
+def search_bands(bands: list[Band], queries: np.ndarray, k: int, beam: int) -> tuple[np.ndarray, np.ndarray]:
+    """The candidates of all bands for each query, and their scores. Bands too short to hold one of the ``k`` best are left out."""
+    nodes, scores = np.zeros((len(queries), 0), np.int64), np.zeros((len(queries), 0))
+    lengths = np.linalg.norm(queries, axis=1)
+    for band in bands:
+        least = np.partition(scores, -k, axis=1)[:, -k] if scores.shape[1] >= k else np.full(len(queries), -np.inf)
+        open_ = np.flatnonzero(lengths * band.longest * (1 + 1e-9) >= least)
+        if len(open_):
+            near, score = band.search(queries[open_], beam)
+            more = np.zeros((len(queries), near.shape[1]), np.int64), np.full((len(queries), near.shape[1]), -np.inf)
+            more[0][open_], more[1][open_] = near, score
+            nodes, scores = np.concatenate([nodes, more[0]], axis=1), np.concatenate([scores, more[1]], axis=1)
+    return nodes, scores
+
+
 def search_shard(k: int, beam: int) -> Callable:
     def search(table: pa.Table, asked: pa.Table) -> pa.Table:
         matrix = lambda t: t["vector"].combine_chunks().flatten().to_numpy().reshape(t.num_rows, -1)
@@ -114,22 +178,19 @@ def search_shard(k: int, beam: int) -> Callable:
         order = np.argsort(ids, kind="stable")
         # Equal vectors share one node; no answer needs more than k + 1 of their smallest ids.
         points, node = np.unique(vectors[order], axis=0, return_inverse=True)
+        longest = np.argsort(-np.einsum("nd,nd->n", points.astype(np.float64), points), kind="stable")
+        points, node = points[longest].astype(np.float64), np.argsort(longest)[node.ravel()]
         by_node = np.argsort(node.ravel(), kind="stable")
         members = np.split(ids[order][by_node], np.flatnonzero(np.diff(node.ravel()[by_node])) + 1)
-        exact = points.astype(np.float64)
-        # With this extra coordinate the nearest point is the one of largest inner product.
-        norms = np.einsum("nd,nd->n", exact, exact)
-        graph = Graph(np.column_stack([exact, np.sqrt(np.maximum(norms.max() - norms, 0))]))
+        bands = length_bands(points)
         answers = []
         for at in range(0, len(queries), 256):
             part = queries[at : at + 256].astype(np.float64)
-            near = graph.search(np.column_stack([part, np.zeros(len(part))]), beam)
-            scores = np.matmul(exact[near], part[:, :, None])[:, :, 0]
+            near, scores = search_bands(bands, part, k + 1, beam)
             for own, nodes, score in zip(asked["query_id"].to_numpy()[at : at + 256].tolist(), near, scores):
-                score[nodes < 0] = -np.inf
                 # k + 1 nodes hold k rows besides the query's own; equal scores come along.
                 least = np.partition(score, -k - 1)[-k - 1] if len(score) > k else -np.inf
-                best = np.flatnonzero((score >= least) & (nodes >= 0))
+                best = np.flatnonzero((score >= least) & (score > -np.inf))
                 found = [(-float(score[j]), int(i)) for j in best for i in members[nodes[j]][: k + 1] if i != own]
                 answers.append([{"minus_score": s, "vec_id": i} for s, i in sorted(found)[:k]])
         return pa.table({"query_id": asked["query_id"], "found": pa.array(answers, _found_type())})
@@ -163,8 +224,9 @@ def nearest_vectors(
     """
     spark = vectors.sparkSession
     ship_package(spark)
+    exact = "array<float>" if vectors.schema["embedding"].dataType == T.ArrayType(T.FloatType()) else "array<double>"
     rows = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).select(
-        F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast("array<float>").alias("vector"), is_query.alias("asks")
+        F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast(exact).alias("vector"), is_query.alias("asks")
     )
     n, n_queries = vectors.agg(F.count("*"), F.count_if(is_query)).first()
     shards, blocks = max(1, -(-n // shard_rows)), max(1, -(-n_queries // query_rows))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docfold.llm.shipping import ship_package
-from docfold.llm.words import IS_SPACE, STEP, Words, blocks, mix, sequence_hashes
+from docfold.llm.words import IS_SPACE, Words, blocks
 
 SYMBOLS = b"#*$%&|<>"
 RUN_LINES = 32  # lines that training sees as one chain
@@ -51,7 +51,7 @@ class Lines:
     features: np.ndarray
 
 
-def line_features(words: Words, hashes: np.ndarray) -> Lines:
+def line_features(words: Words, numbers: np.ndarray) -> Lines:
     """The lines of some texts. Shares are stretched, so that clearly odd lines come near 1."""
     data = words.data
     end = np.flatnonzero(data == 0x0A)
@@ -63,7 +63,7 @@ def line_features(words: Words, hashes: np.ndarray) -> Lines:
     size = np.maximum(end - start, 1)
     wide = np.concatenate([[0], data[:-1]]) == 0xC3  # accented letters take two bytes
     capital = (~wide & (data >= 0x41) & (data <= 0x5A)) | (wide & (data >= 0x80) & (data <= 0x9E))
-    again = np.concatenate([[False], (hashes[1:] == hashes[:-1]) & (words.text[1:] == words.text[:-1])]) if len(hashes) else np.zeros(0, bool)
+    again = np.concatenate([[False], (numbers[1:] == numbers[:-1]) & (words.text[1:] == words.text[:-1])]) if len(numbers) else np.zeros(0, bool)
     last_word = words.end[first + count - 1] - 1
     shares = [
         np.ones(len(start)),
@@ -171,14 +171,21 @@ def _marginals(model: LineModel, x: np.ndarray, real: np.ndarray) -> tuple[np.nd
     return 1 / (1 + np.exp(-ahead - behind)), pairs.reshape(*left.shape, 2, 2)
 
 
-def repeated_words(words: Words, hashes: np.ndarray, size: int = 3) -> np.ndarray:
-    """Which words lie in a window of ``size`` words that occurs twice or more in its text."""
+def repeated_words(words: Words, numbers: np.ndarray, size: int = 3) -> np.ndarray:
+    """Which words lie in a window of ``size`` words that occurs twice or more in its text.
+
+    Windows are numbered word by word, so equal numbers mean equal words in the same text.
+    """
     at = words.windows(size)
-    keys = mix(sequence_hashes(hashes, size)[at] + (words.text[at].astype(np.uint64) + np.uint64(1)) * STEP)
+    keys = words.text[at]
+    for k in range(size):
+        keys = keys * (numbers.max(initial=0) + 1) + numbers[at + k]
+        if k + 1 < size:
+            keys = np.unique(keys, return_inverse=True)[1]
     order = np.argsort(keys)
     same = np.concatenate([[False], keys[order][1:] == keys[order][:-1], [False]])
     twice = at[order[same[1:] | same[:-1]]]
-    covered = np.zeros(len(hashes), bool)
+    covered = np.zeros(len(numbers), bool)
     for k in range(size):
         covered[twice + k] = True
     return covered
@@ -193,14 +200,14 @@ def repeated_lines(text: bytes) -> int:
 def measure(texts: list[bytes], model: LineModel, content_share: float) -> pd.DataFrame:
     """All measures of some texts, a row for each."""
     words = Words(texts)
-    hashes = words.hashes()
+    numbers = words.numbers()
     data, count = words.data, words.count
     start = words.text_start
     end = np.append(start[1:], len(data)) - 1
-    lines = line_features(words, hashes)
+    lines = line_features(words, numbers)
     content = model.label(lines.features, lines.text)
     good = np.bincount(lines.text, weights=lines.words * content, minlength=len(texts)).astype(np.int64)
-    again = np.bincount(words.text, weights=repeated_words(words, hashes), minlength=len(texts)).astype(np.int64)
+    again = np.bincount(words.text, weights=repeated_words(words, numbers), minlength=len(texts)).astype(np.int64)
     failed = (count < 50) | (100 * again > 50 * count)
     return pd.DataFrame(
         {
@@ -240,7 +247,7 @@ def _sample_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for doc, text, good in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "good"))):
             words = Words([(text or "").encode("utf-8", "replace")])
-            lines = line_features(words, words.hashes())
+            lines = line_features(words, words.numbers())
             runs = [lines.features[at : at + RUN_LINES] for at in range(0, len(lines.words), RUN_LINES)]
             if runs:
                 yield pa.RecordBatch.from_pylist([{"doc_id": doc, "run": i, "good": good, "features": r.tobytes()} for i, r in enumerate(runs)])

@@ -224,4 +224,6 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: i
     groups = connected_components(near_fingerprints(prints.select("print", F.col("print").alias("first_doc")), max_bits))
     grouped = prints.join(groups, F.col("print") == F.col("node"), "left").groupBy(F.coalesce("component", "print"))
     first = grouped.agg(F.min("row").alias("row")).select("row.row_key")
-    return docs.withColumn("row_key", row_key).join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
+    # The whole row travels as one column, so that its own columns may have any names.
+    columns = F.struct(*[F.col("`" + c.replace("`", "``") + "`") for c in docs.columns])
+    return docs.select(row_key.alias("row_key"), columns.alias("row")).join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")

@@ -1,34 +1,36 @@
 """Remove passages that an earlier document already holds.
 
-Documents are factored against a reference made of the documents with smaller
-ids, as in relative Lempel-Ziv parsing. The reference is split into blocks by
-phrase (``phrase_words`` consecutive words), so that a document meets every block that can
-hold one of its phrases and no other, whatever the size of the corpus. A factor
-is the longest run of words copied from one earlier document. At the end of a
-factor the phrases that reach over the boundary are looked up as well, so no
-repeated phrase is missed between two factors.
-
-Documents are dealt into groups by a hash of their id. A group sends a phrase to
-its block once, however many of its documents repeat it, and only if a sample of
-its words (the smallest hash in the phrase) also occurs in another document.
-A passage that a third of the corpus shares thus costs a block one entry a group.
+Documents are factored against a reference made of the documents with smaller ids, as in relative Lempel-Ziv
+parsing: from each word on, a factor follows one earlier document for as long as it can. A factor counts from
+``phrase_words`` words on, and where one ends, the phrases that reach over its end are looked up as well.
+
+The reference is split into indexed blocks. Each phrase belongs to the block of its anchor, the least hash of a few words
+in it, so a document meets every block that can hold one of its phrases and no other, whatever the size of the corpus. Hashes
+only say where to look: blocks index the words themselves and compare them.
+
+Documents are dealt into groups by a hash of their id. First, groups learn which of their anchors other
+documents have too. Then they send the passages around these to the blocks, once however many of their documents repeat them, and
+hear which document has each phrase first. A passage that a third of the corpus shares thus costs a block one entry a group.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docfold.llm.shipping import ship_package
 from docfold.llm.words import Words, blocks, sequence_hashes
 
-SENT = "part int, block int, keys binary, docs binary"
+SENT = "part int, block int, keys binary, docs binary, texts binary"
 NO_DOC = np.int64(2**63 - 1)
+NONE = np.zeros(0, np.int64)
 
 
 def as_binary(texts: pa.ChunkedArray) -> list[bytes]:
@@ -41,132 +43,179 @@ def doc_numbers(ids: pa.ChunkedArray) -> np.ndarray:
     return ids.cast(pa.int64()).fill_null(int(NO_DOC)).to_numpy()
 
 
-class Phrases:
-    """Phrase and anchor hashes of one group of documents."""
+def among(keys: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Which keys are in the sorted array."""
+    if not len(ordered):
+        return np.zeros(len(keys), bool)
+    return ordered[np.minimum(np.searchsorted(ordered, keys), len(ordered) - 1)] == keys
+
+
+class Anchors:
+    """The anchor of every phrase in one group of documents, in the order of the documents' words."""
 
     def __init__(self, table: pa.Table, phrase_words: int, anchor_words: int):
-        texts, ids = as_binary(table["text"]), doc_numbers(table["doc_id"])
-        phrases, anchors, docs = [], [], []
-        self.rows = []
-        for a, b in blocks(texts):
-            words = Words(texts[a:b])
+        self.texts, self.ids, self.size = as_binary(table["text"]), doc_numbers(table["doc_id"]), phrase_words
+        self.parts: list[tuple[Words, np.ndarray]] = []
+        anchors, docs, per_text = [NONE.astype(np.uint64)], [NONE], [NONE]
+        for a, b in blocks(self.texts):
+            words = Words(self.texts[a:b])
             at = words.windows(phrase_words)
-            hashes = words.hashes()
-            phrases.append(sequence_hashes(hashes, phrase_words)[at])
-            least = sequence_hashes(hashes, anchor_words)
+            least = sequence_hashes(words.hashes(), anchor_words)
             reach, width = phrase_words - anchor_words + 1, 1
-            while width < reach:  # smallest anchor in each phrase, by doubling
+            while width < reach:  # the least of each phrase, by doubling
                 step = min(width, reach - width)
                 least = np.minimum(least[: len(least) - step], least[step:])
                 width += step
-            anchors.append(least[at] if len(at) else np.zeros(0, np.uint64))
-            docs.append(ids[a:b][words.text[at]])
-            self.rows.append(np.maximum(words.count - phrase_words + 1, 0))
-        none = np.zeros(0, np.uint64)
-        self.phrases = np.concatenate([none, *phrases])
-        self.anchors = np.concatenate([none, *anchors])
-        self.docs = np.concatenate([np.zeros(0, np.int64), *docs])
-        self.per_row = np.concatenate([np.zeros(0, np.int64), *self.rows])
-
-
-def earliest(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys in order, the smallest document of each, and whether it has several."""
-    if not len(keys):
-        return keys, docs, np.zeros(0, bool)
-    order = np.argsort(keys, kind="stable")
-    keys, docs = keys[order], docs[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    low = np.minimum.reduceat(docs, first)
-    return keys[first], low, np.maximum.reduceat(docs, first) != low
-
-
-def to_blocks(part: int, keys: np.ndarray, docs: np.ndarray, n_blocks: int) -> pa.Table:
-    """One row for each block that owns some of the sorted keys."""
+            anchors.append(least[at] if len(at) else anchors[0])
+            docs.append(self.ids[a:b][words.text[at]])
+            per_text.append(np.maximum(words.count - phrase_words + 1, 0))
+            self.parts.append((words, at))
+        self.anchors, self.docs, self.per_text = map(np.concatenate, (anchors, docs, per_text))
+
+    def shared(self, elsewhere: np.ndarray) -> np.ndarray:
+        """Which phrases have an anchor that another document holds too, in this group or (``elsewhere``) in others."""
+        order = np.argsort(self.anchors, kind="stable")
+        keys, docs = self.anchors[order], self.docs[order]
+        if not len(keys):
+            return np.zeros(0, bool)
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        several = np.minimum.reduceat(docs, first) != np.maximum.reduceat(docs, first)
+        return among(self.anchors, np.union1d(keys[first][several], elsewhere))
+
+
+class Passages:
+    """The stretches of a group's documents whose phrases have one shared anchor, each text once.
+
+    ``texts`` are in order of ``keys``, their anchors, and have their words joined by a space; ``docs`` has the earliest document of each.
+    Stretch i has the text ``number[i]`` and starts at phrase ``first[i]``; ``phrases`` is how many phrases a text has.
+    """
+
+    def __init__(self, found: Anchors, elsewhere: np.ndarray):
+        shared = found.shared(elsewhere)
+        texts: list[bytes] = []
+        firsts, start = [NONE], 0
+        for words, at in found.parts:
+            anchors, own = found.anchors[start : start + len(at)], np.flatnonzero(shared[start : start + len(at)])
+            new = np.ones(len(own), bool)
+            new[1:] = (at[own][1:] != at[own][:-1] + 1) | (anchors[own][1:] != anchors[own][:-1])
+            ends = np.append(np.flatnonzero(new)[1:], len(own))[: new.sum()] - 1
+            size = words.end - words.start
+            place = np.cumsum(size + 1) - size - 1
+            last = at[own[ends]] + found.size - 1
+            joined = b" ".join(words.data.tobytes().split())
+            texts += [joined[a:b] for a, b in zip(place[at[own[new]]].tolist(), (place[last] + size[last]).tolist())]
+            firsts.append(start + own[new])
+            start += len(at)
+        self.first = np.concatenate(firsts)
+        anchors: dict[bytes, int] = dict(zip(texts, found.anchors[self.first].tolist()))
+        earliest: dict[bytes, int] = {}
+        for text, doc in zip(texts, found.docs[self.first].tolist()):
+            if earliest.get(text, doc) >= doc:
+                earliest[text] = doc
+        ordered = sorted(anchors)  # so that every look at the same documents gives the same order
+        keys = np.array([anchors[t] for t in ordered], np.uint64)
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.texts = keys[order], [ordered[i] for i in order.tolist()]
+        self.docs = np.array([earliest[t] for t in self.texts], np.int64)
+        self.phrases = np.array([t.count(b" ") + 2 - found.size for t in self.texts], np.int64)
+        numbers = {t: i for i, t in enumerate(self.texts)}
+        self.number = np.array([numbers[t] for t in texts], np.int64)
+
+
+def to_blocks(part: int, keys: np.ndarray, docs: np.ndarray, texts: list[bytes], n_blocks: int) -> pa.Table:
+    """One row for each block that owns some of the sorted keys, so never more rows than keys."""
     bounds = [0, *np.searchsorted(keys, np.array([(b << 64) // n_blocks for b in range(1, n_blocks)], np.uint64)), len(keys)]
     rows = [(b, x, y) for b, (x, y) in enumerate(zip(bounds, bounds[1:])) if x < y]
-    return pa.table(
-        {
-            "part": pa.array([part] * len(rows), pa.int32()),
-            "block": pa.array([b for b, _, _ in rows], pa.int32()),
-            "keys": pa.array([keys[x:y].tobytes() for _, x, y in rows], pa.binary()),
-            "docs": pa.array([docs[x:y].tobytes() for _, x, y in rows], pa.binary()),
-        }
-    )
+    return sent([part] * len(rows), [b for b, _, _ in rows], [keys[x:y] for _, x, y in rows], [docs[x:y] for _, x, y in rows], [b"\n".join(texts[x:y]) for _, x, y in rows])
 
 
-def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All keys and documents of a block's or group's rows, and how many each row has."""
-    keys = [np.frombuffer(x, np.uint64) for x in table["keys"].to_pylist()]
-    docs = [np.frombuffer(x, np.int64) for x in table["docs"].to_pylist()]
-    return (
-        np.concatenate([np.zeros(0, np.uint64), *keys]),
-        np.concatenate([np.zeros(0, np.int64), *docs]),
-        np.array([len(k) for k in keys], np.int64),
-    )
+def sent(part: list, block: list, keys: list[np.ndarray], docs: list[np.ndarray], texts: list[bytes]) -> pa.Table:
+    packed = [pa.array([x.tobytes() for x in c], pa.binary()) for c in (keys, docs)]
+    return pa.table([pa.array(part, pa.int32()), pa.array(block, pa.int32()), *packed, pa.array(texts, pa.binary())], ["part", "block", "keys", "docs", "texts"])
 
 
-def answer(table: pa.Table) -> pa.Table:
-    """What an indexed block tells each group: its keys that other groups have too.
-
-    With each key goes the earliest document among all groups.
-    """
-    keys, docs, sizes = unpack(table)
-    if not len(docs):  # anchors come without documents
-        docs = np.zeros(len(keys), np.int64)
-    order = np.argsort(keys, kind="stable")
-    ordered = keys[order]
-    first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-    times = np.diff([*first, len(ordered)])
-    shared, low = np.empty(len(keys), bool), np.empty(len(keys), np.int64)
-    shared[order] = np.repeat(times > 1, times)
-    low[order] = np.repeat(np.minimum.reduceat(docs[order], first), times)
-    ends = np.cumsum(sizes)
-    told = [(slice(e - n, e)) for e, n in zip(ends, sizes)]
-    return pa.table(
-        {
-            "part": table["part"],
-            "block": table["block"],
-            "keys": pa.array([keys[s][shared[s]].tobytes() for s in told], pa.binary()),
-            "docs": pa.array([low[s][shared[s]].tobytes() for s in told], pa.binary()),
-        }
-    )
-
-
-def among(keys: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each key would be in the sorted array, and whether it is there."""
-    if not len(ordered):
-        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-    at = np.minimum(np.searchsorted(ordered, keys), len(ordered) - 1)
-    return at, ordered[at] == keys
+def unpack(table: pa.Table, column: str, kind: type) -> list[np.ndarray]:
+    return [np.frombuffer(x, kind) for x in table[column].to_pylist()]
 
 
 def send_anchors(phrase_words: int, anchor_words: int, n_blocks: int) -> Callable:
     def send(table: pa.Table) -> pa.Table:
-        found = Phrases(table, phrase_words, anchor_words)
-        keys, docs, _ = earliest(found.anchors, found.docs)
-        return to_blocks(table["part"][0].as_py(), keys, docs[:0], n_blocks)
+        keys = np.unique(Anchors(table, phrase_words, anchor_words).anchors)
+        return to_blocks(table["part"][0].as_py(), keys, NONE, [], n_blocks)
 
     return send
 
 
-def send_phrases(phrase_words: int, anchor_words: int, n_blocks: int) -> Callable:
+def shared_anchors(table: pa.Table) -> pa.Table:
+    """Tells each group which of its anchors other groups have too."""
+    keys = unpack(table, "keys", np.uint64)
+    known, times = np.unique(np.concatenate(keys), return_counts=True)
+    told = [k[among(k, known[times > 1])] for k in keys]
+    return sent(table["part"].to_pylist(), table["block"].to_pylist(), told, [NONE] * len(told), [b""] * len(told))
+
+
+def send_passages(phrase_words: int, anchor_words: int, n_blocks: int) -> Callable:
     def send(table: pa.Table, told: pa.Table) -> pa.Table:
         if not table.num_rows:
-            return to_blocks(0, np.zeros(0, np.uint64), np.zeros(0, np.int64), n_blocks)
-        found = Phrases(table, phrase_words, anchor_words)
-        elsewhere = np.sort(unpack(told)[0])
-        _, shared = among(found.anchors, elsewhere)
-        keys, docs, _ = earliest(found.phrases[shared], found.docs[shared])
-        return to_blocks(table["part"][0].as_py(), keys, docs, n_blocks)
+            return sent([], [], [], [], [])
+        found = Passages(Anchors(table, phrase_words, anchor_words), elsewhere(told))
+        return to_blocks(table["part"][0].as_py(), found.keys, found.docs, found.texts, n_blocks)
 
     return send
 
 
+def elsewhere(told: pa.Table) -> np.ndarray:
+    return np.concatenate([NONE.astype(np.uint64), *unpack(told, "keys", np.uint64)])
+
+
+def phrases_of(text: bytes, size: int) -> list[bytes]:
+    """All phrases of ``size`` words of a text whose words are joined by a space."""
+    at = [0, *accumulate(len(word) + 1 for word in text.split(b" "))]
+    return [text[a : b - 1] for a, b in zip(at, at[size:])]
+
+
+def look_up(phrase_words: int) -> Callable:
+    """What an indexed block tells each group: the earliest document with each phrase of its passages."""
+
+    def look(table: pa.Table) -> pa.Table:
+        keys, texts = unpack(table, "keys", np.uint64), [t for x in table["texts"].to_pylist() for t in x.split(b"\n")]
+        docs = np.concatenate(unpack(table, "docs", np.int64)).tolist()
+        joined = np.concatenate(keys)
+        order = np.argsort(joined, kind="stable")
+        ends = np.append(np.flatnonzero(joined[order][1:] != joined[order][:-1]) + 1, len(order)).tolist()
+        order = order.tolist()
+        answers: list[list[int]] = [[]] * len(texts)
+        start = 0
+        for end in ends:
+            same = order[start:end]
+            start = end
+            earliest: dict[bytes, int] = {}
+            for i in same:
+                earliest[texts[i]] = min(docs[i], earliest.get(texts[i], docs[i]))
+            if len(earliest) == 1:  # no other passage to compare with
+                ((text, doc),) = earliest.items()
+                answer = {text: [doc] * (text.count(b" ") + 2 - phrase_words)}
+            else:
+                phrases = {text: phrases_of(text, phrase_words) for text in earliest}
+                index: dict[bytes, int] = {}
+                for text, doc in earliest.items():
+                    for phrase in phrases[text]:
+                        if index.get(phrase, doc) >= doc:
+                            index[phrase] = doc
+                answer = {text: [index[p] for p in own] for text, own in phrases.items()}
+            for i in same:
+                answers[i] = answer[texts[i]]
+        cuts = np.cumsum([0, *map(len, keys)]).tolist()
+        told = [np.array([d for answer in answers[a:b] for d in answer], np.int64) for a, b in zip(cuts, cuts[1:])]
+        return sent(table["part"].to_pylist(), table["block"].to_pylist(), [NONE] * len(told), told, [b""] * len(told))
+
+    return look
+
+
 def factors(source: np.ndarray, doc: int, phrase_words: int) -> list[tuple[int, int, int]]:
     """Greedy factors of one document: first word, number of words, copied document.
 
-    ``source`` has the earliest document that holds the phrase at each word.
-    A factor goes on while that document stays the same.
+    ``source`` has the earliest document that holds the phrase at each word. A factor goes on while that stays the same.
     """
     cuts = np.flatnonzero(np.concatenate([[True], source[1:] != source[:-1]]))
     ends = np.append(cuts[1:], len(source))
@@ -186,21 +235,27 @@ def cut(text: bytes, covered: np.ndarray) -> tuple[bytes, bytes]:
     return left, b"".join([*out, text[at:]])
 
 
+def sources(found: Anchors, told: pa.Table) -> np.ndarray:
+    """The earliest document with each phrase, as the blocks told; none for phrases no other document can have."""
+    passages = Passages(found, elsewhere(told))
+    rows = told.sort_by("block")
+    earliest = np.concatenate([NONE, *unpack(rows, "docs", np.int64)])
+    count = passages.phrases[passages.number]
+    within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    begin = (np.cumsum(passages.phrases) - passages.phrases)[passages.number]
+    out = np.full(len(found.anchors), NO_DOC)
+    out[np.repeat(passages.first, count) + within] = earliest[np.repeat(begin, count) + within]
+    return out
+
+
 def remove_factors(phrase_words: int, anchor_words: int) -> Callable:
     def remove(table: pa.Table, told: pa.Table) -> pa.Table:
-        texts, ids = as_binary(table["text"]), doc_numbers(table["doc_id"])
-        found = Phrases(table, phrase_words, anchor_words)
-        keys, low, _ = earliest(found.phrases, found.docs)
-        at, _ = among(found.phrases, keys)
-        source = low[at] if len(keys) else found.docs
-        far_keys, far_docs, _ = earliest(*unpack(told)[:2])
-        at, there = among(found.phrases, far_keys)
-        if there.any():
-            source[there] = np.minimum(source[there], far_docs[at[there]])
+        found = Anchors(table, phrase_words, anchor_words)
+        source = sources(found, told)
         repeated = source < found.docs
-        ends = np.cumsum(found.per_row)
+        ends = np.cumsum(found.per_text)
         n_words, n_removed, digests, kept, spans = [], [], [], [], []
-        for text, doc, n, end in zip(texts, ids.tolist(), found.per_row.tolist(), ends.tolist()):
+        for text, doc, n, end in zip(found.texts, found.ids.tolist(), found.per_text.tolist(), ends.tolist()):
             own = slice(end - n, end)
             if not n or not repeated[own].any():
                 words = text.split()
@@ -247,7 +302,7 @@ def remove_repeated_passages(
     Returns for each row: doc_id, kept_text (the text without those words), n_words,
     n_removed, kept_sha256 (of the words left, joined by a space), spans (factors:
     start, length in words, and the document copied from) and other (the remaining
-    columns as a struct, null if there are none).
+    columns as a struct, whatever their names, null if there are none).
 
     A null text counts as empty and comes back empty. Rows without an id are never
     copied from, but lose what documents with an id already have. Rows that share
@@ -259,21 +314,28 @@ def remove_repeated_passages(
     spark = docs.sparkSession
     ship_package(spark)
     n = groups or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rest = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    quoted = lambda name: F.col("`" + name.replace("`", "``") + "`")
+    rest = [quoted(c) for c in docs.columns if c not in ("doc_id", "text")]
     dealt = docs.select(
-        F.pmod(F.xxhash64("doc_id"), F.lit(n)).cast("int").alias("part"),
+        # Rows without an id are dealt by their text, so that they don't all meet.
+        F.pmod(F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))), F.lit(n)).cast("int").alias("part"),
         F.col("doc_id").cast("bigint").alias("doc_id"),
         F.col("text").cast("string").alias("text"),
         (F.struct(*rest) if rest else F.lit(None).cast("struct<none:int>")).alias("other"),
     )
-    other = dealt.schema["other"].dataType.simpleString()
     by_part = lambda df: df.groupBy("part")
-    told = by_part(dealt).applyInArrow(send_anchors(phrase_words, anchor_words, n), SENT)
-    told = told.groupBy("block").applyInArrow(answer, SENT)
-    found = by_part(dealt).cogroup(by_part(told)).applyInArrow(send_phrases(phrase_words, anchor_words, n), SENT)
-    found = found.groupBy("block").applyInArrow(answer, SENT)
-    return by_part(dealt).cogroup(by_part(found)).applyInArrow(
-        remove_factors(phrase_words, anchor_words),
-        "doc_id bigint, kept_text string, n_words bigint, n_removed bigint, kept_sha256 string, "
-        f"spans array<struct<start:bigint,length:bigint,source:bigint>>, other {other}",
+    shared = by_part(dealt).applyInArrow(send_anchors(phrase_words, anchor_words, n), SENT).groupBy("block").applyInArrow(shared_anchors, SENT)
+    asked = by_part(dealt).cogroup(by_part(shared)).applyInArrow(send_passages(phrase_words, anchor_words, n), SENT)
+    told = shared.unionByName(asked.groupBy("block").applyInArrow(look_up(phrase_words), SENT))
+    result = T.StructType(
+        [
+            T.StructField("doc_id", T.LongType()),
+            T.StructField("kept_text", T.StringType()),
+            T.StructField("n_words", T.LongType()),
+            T.StructField("n_removed", T.LongType()),
+            T.StructField("kept_sha256", T.StringType()),
+            T.StructField("spans", T.ArrayType(T.StructType([T.StructField(name, T.LongType()) for name in ("start", "length", "source")]))),
+            dealt.schema["other"],
+        ]
     )
+    return by_part(dealt).cogroup(by_part(told)).applyInArrow(remove_factors(phrase_words, anchor_words), result)

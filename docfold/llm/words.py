@@ -65,8 +65,14 @@ class Words:
         self.count = np.bincount(self.text, minlength=len(texts)).astype(np.int64)
         self.first = np.cumsum(self.count) - self.count
 
+    def numbers(self) -> np.ndarray:
+        """A number for each word, from 0: equal words have the same one, different words never."""
+        words = self.data.tobytes().split()
+        known = {word: i for i, word in enumerate(dict.fromkeys(words))}
+        return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word's bytes."""
+        """A 64-bit hash of each word's bytes. Different words may share one, so compare the words where it matters."""
         up, down = _power_tables(len(self.data) + 1)
         sums = np.zeros(len(self.data) + 1, np.uint64)
         np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * up[:-1], out=sums[1:])

@@ -9,8 +9,10 @@ import xxhash
 
 from corpus_pipeline import drop_near_copies
 from docfold.llm.components import connected_components
+from docfold.llm.line_quality import repeated_words
 from docfold.llm.simhash import close_pairs, near_duplicates, near_fingerprints
 from docfold.llm.substring_dedup import remove_repeated_passages
+from docfold.llm.words import Words
 
 DOC = "doc_id bigint, text string"
 
@@ -133,3 +135,14 @@ def test_components_of_long_chains_and_hubs(table):
     hub = [(100, i) for i in range(101, 180)] + [(179, 99), (300, 300)]
     found = dict(map(tuple, connected_components(table(chain + hub + chain[:5], "a bigint, b bigint")).collect()))
     assert found == {i: 1 for i in range(1, 41)} | {i: 99 for i in range(99, 180)}
+
+
+def test_words_that_many_hashes_confuse_stay_apart(table):
+    """Two texts that differ only in a word whose letters follow the Thue-Morse sequence, which defeats sums of powers modulo 2^64."""
+    word = "".join("ab"[n.bit_count() % 2] for n in range(1024))
+    other = word.translate(str.maketrans("ab", "ba"))
+    texts = [" ".join([*"one two three four five six".split(), w, *"seven eight nine ten eleven twelve".split()]) for w in (word, other)]
+    rows = remove_repeated_passages(table(list(enumerate(texts)), DOC), groups=2).collect()
+    assert [r.n_removed for r in rows] == [0, 0]
+    words = Words([f"x y {word} x y {other}".encode()])
+    assert not repeated_words(words, words.numbers()).any()
