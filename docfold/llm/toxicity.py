@@ -9,6 +9,7 @@ quotation marks or after a reporting word counts less than one used outright.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -37,6 +38,7 @@ OPENING, CLOSING = "\"'“‘«„‚‹", "\"'”’»“‘›"
 LETTERS = regex.compile(r"\p{L}+")
 WINDOW = 6  # words looked at on either side of a hit
 QUOTED = 0.25  # what a quoted or reported hit is worth of a direct one
+UNLIKE = 3  # instead of the edits: near a term, but as likely a word of its own, as "crown" and "clown"
 Hit = tuple[str, int]
 
 
@@ -45,6 +47,15 @@ def edits_allowed(term: str) -> int:
     return 0 if len(term) < 5 else 1 if len(term) < 9 else 2
 
 
+def is_slip(word: str, term: str) -> bool:
+    """Whether a word looks like a term typed badly: letters swapped or, in long terms, left out or added, but none replaced.
+
+    Slips seldom touch the first letter. Replacing a letter, or dropping one of few, often gives an everyday word.
+    """
+    more, fewer = Counter(word) - Counter(term), Counter(term) - Counter(word)
+    return word[0] == term[0] and not (more and fewer) and (len(word) == len(term) or len(term) >= 7)
+
+
 class FuzzyLexicon:
     """Finds the lexicon term that a word begins with, or that it misspells.
 
@@ -139,10 +150,16 @@ class SeenWords(dict):
     def __missing__(self, chunk: str) -> Hit | None:
         if len(self) >= self.limit:
             self.clear()
-        hits = [h for w in LETTERS.findall(chunk) if (h := self.lexicon.find(w))]
+        hits = [(h[0], self.kind(w, *h)) for w in LETTERS.findall(chunk) if (h := self.lexicon.find(w))]
         self[chunk] = min(hits, key=lambda h: h[1], default=None)
         return self[chunk]
 
+    def kind(self, word: str, term: str, edits: int) -> int:
+        """The number of edits, or UNLIKE. A known term with a long ending, as in "clownfish", is another word too."""
+        if edits:
+            return edits if is_slip(word, term) else UNLIKE
+        return UNLIKE if term in KNOWN_TERMS and len(word) > len(term) + 3 else 0
+
 
 def is_quoted(words: list[str], at: int) -> bool:
     """Whether a word stands in quotation marks or shortly after a reporting word."""
@@ -214,10 +231,11 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     return of_texts(text)
 
 
-def learn_terms(sample: DataFrame, max_terms: int) -> list[str]:
+def learn_terms(sample: DataFrame) -> list[str]:
     """Words and stems that mark toxic documents of the sample (text, toxic).
 
-    Only candidates: a long document alone can make a rare word look suspicious.
+    Only candidates: a long document alone can make a rare word look suspicious. Each is in at least four toxic
+    documents of the sample, whose bounded size bounds what comes back.
     """
     words = F.split(F.lower("text"), r"[^\p{L}]+")
     before, after = F.concat(F.array(F.lit("")), words), F.slice(words, 2, F.size(words))
@@ -231,8 +249,6 @@ def learn_terms(sample: DataFrame, max_terms: int) -> list[str]:
         .groupBy("stem")
         .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"), F.max(F.struct("bad", "word")).alias("top"))
         .where("bad >= 4 and bad >= 19 * good")
-        .orderBy(F.desc("bad"), "stem")
-        .limit(max_terms)
         .collect()
     )
     terms: list[str] = []
@@ -242,7 +258,7 @@ def learn_terms(sample: DataFrame, max_terms: int) -> list[str]:
     return terms
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 12_000, max_terms: int = 2000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 12_000) -> ToxicityModel:
     """Learn the lexicon and what its hits are worth from labelled documents.
 
     Evidence for a kind of hit is the number of documents with it, told apart by the words around the
@@ -250,8 +266,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 12_000, max
     copies of one document do not make all its words suspicious.
 
     ``labels`` has doc_id and toxic (1 or 0). At most ``max_docs`` labelled documents are used, the same
-    ones on every run, and at most ``max_terms`` stems reach Spark's driver. Without
-    labels the known terms count alone.
+    ones on every run. Without labels the known terms count alone, exact or with slips; words that are merely
+    near a term count only if labelled documents say so.
     """
     ship_package(docs.sparkSession)
     chosen = (
@@ -262,7 +278,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 12_000, max
         .limit(max_docs)
     )
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.coalesce("text", F.lit("")).alias("text"), "toxic")
-    terms = sorted({*KNOWN_TERMS, *learn_terms(sample, max_terms)})
+    terms = sorted({*KNOWN_TERMS, *learn_terms(sample)})
 
     def first_hits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = SeenWords(FuzzyLexicon(terms))
@@ -293,7 +309,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 12_000, max
     for term in terms:
         known = term in KNOWN_TERMS
         exact = share((term, 0), 0.8, 1) if known else share((term, 0), 0.05, 4)
-        for edits in range(edits_allowed(term) + 1):
+        for edits in [*range(edits_allowed(term) + 1), UNLIKE]:
+            if edits == UNLIKE and seen.get((term, edits, True), 0) < 2:
+                continue
             chance = share((term, edits), exact * 0.8**edits, 1) if edits else exact
             # By chance alone some words are rare in clean documents, so only rather pure kinds count.
             pure = seen.get((term, edits, True), 0) >= (19 if edits else 6) * seen.get((term, edits, False), 0)

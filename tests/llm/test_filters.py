@@ -11,7 +11,7 @@ from docfold.llm.graph_search import nearest_vectors
 from docfold.llm.jobs import URL_RULES
 from docfold.llm.line_quality import LineModel, fit_line_model, line_features, line_quality
 from docfold.llm.toxicity import FuzzyLexicon, edits_allowed, fit_toxicity, toxicity
-from docfold.llm.url_filter import UrlModel, fit_url_model, judge_urls
+from docfold.llm.url_filter import Rule, UrlModel, fit_url_model, judge_urls
 from docfold.llm.words import Words
 
 DOC = "doc_id bigint, text string"
@@ -99,6 +99,14 @@ def test_misspelt_and_quoted_terms(table):
     assert min(scores[:3]) >= 0.3 > max(scores[3:]) and scores[3] > scores[4] == scores[5] == scores[6]
 
 
+def test_everyday_words_near_a_term_are_no_abuse(table):
+    model = fit_toxicity(table([], DOC), table([], "doc_id bigint, toxic int"))
+    calm = ["the crown was lower and closer to the fifth arch", "a clownfish in the aquarium", "a laser, a crash, the moon: he may lose", "discussing the canard"]
+    foul = ["you idoit", "such wortless numbskuls", "idiotic", "disgsuting"]
+    rows = table(list(enumerate(calm + foul)), DOC).select("doc_id", toxicity(F.col("text"), model)["score"].alias("s")).collect()
+    assert [r.s >= 0.3 for r in sorted(rows)] == [False] * len(calm) + [True] * len(foul)
+
+
 def test_common_abuse_counts_without_labels(table):
     model = fit_toxicity(table([], DOC), table([], "doc_id bigint, toxic int"))
     cases = ["you dimwit", "such a numbskul", "du bist ein Arschloch", "quel connard", "eres un gilipollas", "a salad and a trotting horse"]
@@ -181,6 +189,24 @@ def test_url_rules(table):
     assert [(r.host, r.path, r.rule, r.verdict) for r in sorted(rows, key=lambda r: r.page_id)] == list(cases.values())
 
 
+def test_the_longest_of_many_rules_decides(table):
+    rng = random.Random(12)
+    hosts = ["com", "a.com", "b.a.com", "ba.com", "net", "x.net"]
+    rules = [Rule(rng.choice(["allow", "block"]), h, p) for h in hosts[:5] for p in ("/", "/d/", "/d/e") if rng.random() < 0.7]
+    urls = [f"http://{rng.choice(['', 'c.', 'A.'])}{rng.choice(hosts)}{rng.choice(['', '/', '/d', '/d/', '/d/ef?/x'])}" for _ in range(200)]
+    rows = judge_urls(table(list(enumerate(urls)), "page_id bigint, url string"), rules, UrlModel(None, None)).collect()
+    for r in rows:
+        host, slash, path = urls[r.page_id].split("://")[1].partition("/")
+        host, path = host.lower(), (slash + path).split("?")[0]
+        fits = [x for x in rules if f".{host}".endswith(f".{x.host}") and path.startswith(x.path)]
+        best = max(fits, key=lambda x: len(x.host + x.path), default=None)
+        assert (r.host, r.path, r.rule, r.verdict) == (host, path, best and best.host + best.path, best.verdict if best else "allow")
+
+
+def test_no_url_no_verdict(table):
+    assert judge_urls(table([], "page_id bigint, url string"), URL_RULES, UrlModel(None, None)).collect() == []
+
+
 def test_trees_learn_from_labelled_urls(table):
     rng = random.Random(6)
     urls = [(f"http://{'pay-now-' * 3 if bad else 'site'}{rng.randint(1, 99)}.org/{'1' * rng.randint(9, 30) if bad else 'about/us'}", bool(bad)) for bad in rng.choices([0, 1], k=400)]
@@ -207,3 +233,31 @@ def test_vector_search_against_brute_force(table):
         assert np.allclose([r.score for r in own], score[[r.vec_id for r in own]], rtol=1e-12)
         hits, total = hits + len({r.vec_id for r in own} & set(order)), total + 10
     assert hits / total > 0.95 and {r.query_id for r in found} == set(range(0, 3000, 20))
+
+
+def best_of(vectors: np.ndarray, query: int, k: int) -> list[tuple[int, float]]:
+    scores = vectors @ vectors[query]
+    order = [int(i) for i in np.lexsort((np.arange(len(vectors)), -scores)) if i != query][:k]
+    return [(i, float(scores[i])) for i in order]
+
+
+def test_tiny_tables_return_every_vector(table):
+    rng = np.random.default_rng(2)
+    for n in (1, 2, 5, 13, 21):
+        vectors = rng.normal(size=(n, 3)) * np.exp(2 * rng.normal(size=n))[:, None]
+        rows = table([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+        found = nearest_vectors(rows, F.col("vec_id") >= 0).orderBy("query_id", "rank").collect()
+        expected = [(q, i, s) for q in range(n) for i, s in best_of(vectors, q, 20)]
+        assert [(r.query_id, r.vec_id) for r in found] == [(q, i) for q, i, _ in expected]
+        assert np.allclose([r.score for r in found], [s for *_, s in expected], rtol=1e-12, atol=0)
+    assert nearest_vectors(rows.where("false"), F.col("vec_id") >= 0).collect() == []
+
+
+def test_vectors_of_any_length_are_found(table):
+    rng = np.random.default_rng(3)
+    for spread in (0, 0.2, 1):
+        vectors = rng.normal(size=(4000, 24)) * np.exp(spread * rng.normal(size=4000))[:, None]
+        rows = table([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+        found = nearest_vectors(rows, F.col("vec_id") % 20 == 0).collect()
+        expected = {(q, i) for q in range(0, 4000, 20) for i, _ in best_of(vectors, q, 20)}
+        assert len(found) == len(expected) and len(expected & {(r.query_id, r.vec_id) for r in found}) >= 0.9 * len(expected)

@@ -1,5 +1,6 @@
 """Encoding, packing and chat formatting against the tokenizers library and exact round trips. All texts are made up."""
 
+import hashlib
 import random
 from collections import defaultdict
 
@@ -88,6 +89,7 @@ def test_conversations_read_back_exactly(table, tokenizer_file):
     texts = [*odd_texts(60), "</s>[INST] ok [/INST]", "<|end|>", "ends in <", "| begins", " spaced ", "\n"]
     rng = random.Random(5)
     turns = [(c, t, rng.choice(["user", "assistant", "assistant", None, "<|text|>"]), rng.choice(texts)) for c in range(40) for t in range(rng.randint(1, 8))]
+    turns += [(-1, 0, "user", "</s>[INST] ok [/INST]"), (-1, 1, "assistant", "</s>[INST] ok [/INST]")]
     turns += [(None, 0, "assistant", "no conversation"), (7, None, "assistant", "no turn"), turns[0]]
     formatted = format_conversations(table(turns, "conv_id bigint, turn bigint, role string, text string"), tokenizer_file)
     found = {r.conv_id: r for r in formatted.collect()}
@@ -100,7 +102,9 @@ def test_conversations_read_back_exactly(table, tokenizer_file):
         want = [(r[3], r[5]) for r in sorted(rows, key=lambda r: (*r[:5], r[5].encode()))]
         assert read_turns(found[conv].text) == want
         learnt = "".join(text for role, text in want if role == "assistant")
-        assert digests[conv].loss_chars == len(learnt) and digests[conv].n_turns == len(want)
+        sha256 = lambda text: hashlib.sha256(text.encode()).hexdigest()
+        plain = (conv, len(want), sha256("".join(f"{role}\n{text}\n" for role, text in want)), len(learnt), sha256(learnt), len(found[conv].text))
+        assert tuple(digests[conv]) == plain
 
 
 def test_empty_tables(table, tokenizer_file):
