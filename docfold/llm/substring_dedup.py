@@ -55,7 +55,7 @@ class Anchors:
 
     def __init__(self, table: pa.Table, phrase_words: int, anchor_words: int):
         self.texts, self.ids, self.size = as_binary(table["text"]), doc_numbers(table["doc_id"]), phrase_words
-        self.parts: list[tuple[Words, np.ndarray]] = []
+        self.parts: list[tuple[int, int, int]] = []  # ranges of texts, and how many phrases each has
         anchors, docs, per_text = [NONE.astype(np.uint64)], [NONE], [NONE]
         for a, b in blocks(self.texts):
             words = Words(self.texts[a:b])
@@ -69,7 +69,7 @@ class Anchors:
             anchors.append(least[at] if len(at) else anchors[0])
             docs.append(self.ids[a:b][words.text[at]])
             per_text.append(np.maximum(words.count - phrase_words + 1, 0))
-            self.parts.append((words, at))
+            self.parts.append((a, b, len(at)))
         self.anchors, self.docs, self.per_text = map(np.concatenate, (anchors, docs, per_text))
 
     def shared(self, elsewhere: np.ndarray) -> np.ndarray:
@@ -94,8 +94,13 @@ class Passages:
         shared = found.shared(elsewhere)
         texts: list[bytes] = []
         firsts, start = [NONE], 0
-        for words, at in found.parts:
-            anchors, own = found.anchors[start : start + len(at)], np.flatnonzero(shared[start : start + len(at)])
+        for a, b, n in found.parts:
+            anchors, own = found.anchors[start : start + n], np.flatnonzero(shared[start : start + n])
+            if not len(own):
+                start += n
+                continue
+            words = Words(found.texts[a:b])  # made anew: keeping the words of all texts would take several times their size
+            at = words.windows(found.size)
             new = np.ones(len(own), bool)
             new[1:] = (at[own][1:] != at[own][:-1] + 1) | (anchors[own][1:] != anchors[own][:-1])
             ends = np.append(np.flatnonzero(new)[1:], len(own))[: new.sum()] - 1
@@ -103,9 +108,9 @@ class Passages:
             place = np.cumsum(size + 1) - size - 1
             last = at[own[ends]] + found.size - 1
             joined = b" ".join(words.data.tobytes().split())
-            texts += [joined[a:b] for a, b in zip(place[at[own[new]]].tolist(), (place[last] + size[last]).tolist())]
+            texts += [joined[i:j] for i, j in zip(place[at[own[new]]].tolist(), (place[last] + size[last]).tolist())]
             firsts.append(start + own[new])
-            start += len(at)
+            start += n
         self.first = np.concatenate(firsts)
         anchors: dict[bytes, int] = dict(zip(texts, found.anchors[self.first].tolist()))
         earliest: dict[bytes, int] = {}
