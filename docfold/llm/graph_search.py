@@ -209,7 +209,7 @@ def usable(vector: Column) -> Column:
 
 
 def nearest_vectors(
-    vectors: DataFrame, is_query: Column, k: int = 20, shard_rows: int = 16_384, beam: int = 128, query_rows: int = 1 << 17
+    vectors: DataFrame, is_query: Column, k: int = 20, shard_rows: int = 16_384, beam: int = 128, query_rows: int = 1 << 17, max_shard_rows: int = 131_072
 ) -> DataFrame:
     """For each query row the ``k`` rows of largest inner product, its own row left out.
 
@@ -218,7 +218,8 @@ def nearest_vectors(
     equal scores the smaller id comes first. Null or zero vectors, those with null or non-finite components and
     rows without an id take no part, and vectors are only compared with those of their
     length. Rows that share id and vector count once. The search is approximate: ``beam`` is how many
-    candidates a search keeps in a shard of about ``shard_rows`` vectors. A task
+    candidates a search keeps in a shard. Shards have about ``shard_rows`` vectors up to 64 of them, then they grow with
+    the table up to ``max_shard_rows``, as every query visits every shard. A task
     answers about ``query_rows`` queries on one shard, so its memory is bounded; more queries
     take more tasks, each of which builds the shard's graph.
     """
@@ -229,7 +230,8 @@ def nearest_vectors(
         F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast(exact).alias("vector"), is_query.alias("asks")
     )
     n, n_queries = vectors.agg(F.count("*"), F.count_if(is_query)).first()
-    shards, blocks = max(1, -(-n // shard_rows)), max(1, -(-n_queries // query_rows))
+    shards = max(1, min(-(-n // shard_rows), 64), -(-n // max(shard_rows, max_shard_rows)))
+    blocks = max(1, -(-n_queries // query_rows))
     every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
     part_of = lambda seed, parts: F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(parts)).cast("int")
     length = F.size("vector").alias("length")

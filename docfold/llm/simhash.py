@@ -3,9 +3,9 @@
 Fingerprints that differ in few bits are found by walking the binary trie of all
 distinct fingerprints against itself: two nodes are visited together, a bit in
 which they differ is charged to the pair, and a pair over the budget is dropped
-with everything below it. The top levels of the walk deal the work out: each
-subtree is joined with itself and with the subtrees whose prefix is still within
-the budget.
+with everything below it. To deal the work out, the bits are cut into one piece more than
+may differ, so that close fingerprints agree in a piece. For each piece, tasks join the tries of
+fingerprints that agree in it.
 """
 
 from __future__ import annotations
@@ -70,9 +70,13 @@ def differing_bits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.bitwise_count(a ^ b)
 
 
-def close_pairs(left: np.ndarray, right: np.ndarray, budget: int, leaf: int = 64) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def close_pairs(
+    left: np.ndarray, right: np.ndarray, budget: int, leaf: int = 64, agree: int = 0
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions in two sorted arrays of fingerprints at most ``budget`` bits apart.
 
+    Finds all that agree in their ``agree`` highest bits, and possibly some that don't.
+
     Walks both tries level by level. A node is a range of the sorted array, and a
     row of ``pairs`` holds a node of each trie and the bits left of the budget. Pairs
     of small nodes are compared outright. Comes in parts of bounded size.
@@ -90,6 +94,8 @@ def close_pairs(left: np.ndarray, right: np.ndarray, budget: int, leaf: int = 64
         halves = []
         for i in (0, 1):
             for j in (0, 1):
+                if i != j and bit >= 64 - agree:
+                    continue
                 rest = pairs[:, 4] - (i != j)
                 a = (pairs[:, 0], split_left) if i == 0 else (split_left, pairs[:, 1])
                 b = (pairs[:, 2], split_right) if j == 0 else (split_right, pairs[:, 3])
@@ -132,56 +138,46 @@ class Forest:
                 self.root[higher] = self.root[self.root[higher]]
 
 
-def join_subtree(budget: int) -> Callable:
-    """Links within one subtree and with the fingerprints that visit it.
+def rotated(prints: np.ndarray, bits: int) -> np.ndarray:
+    """The fingerprints with their bits moved up, the highest ones coming round to the bottom."""
+    return prints << np.uint64(bits) | prints >> np.uint64(64 - bits) if bits else prints
+
+
+def join_tries(budget: int, width: int) -> Callable:
+    """Links between fingerprints that agree in one piece of ``width`` bits.
 
     Gives each document's link to the smallest document it reaches here, not every
     pair, so a group of many near copies stays as small as its members.
     """
 
     def links(table: pa.Table) -> pa.Table:
-        prints = table["print"].to_numpy().view(np.uint64)
-        docs, home = table["first_doc"].to_numpy(), table["home"].to_numpy(zero_copy_only=False)
-        order = np.lexsort((docs,))  # so that the root of a set is its smallest document
-        prints, docs, home = prints[order], docs[order], home[order]
-        own, guests = np.flatnonzero(home), np.flatnonzero(~home)
-        own, guests = own[np.argsort(prints[own])], guests[np.argsort(prints[guests])]
+        table = table.sort_by("first_doc")  # so that the root of a set is its smallest document
+        docs = table["first_doc"].to_numpy()
+        prints = rotated(table["print"].to_numpy().view(np.uint64), table["piece"][0].as_py() * width)
+        order = np.argsort(prints)
         forest = Forest(len(docs))
-        for other in (own, guests):
-            for a, b in close_pairs(prints[own], prints[other], budget):
-                forest.join(own[a], other[b])
+        for a, b in close_pairs(prints[order], prints[order], budget, agree=width):
+            forest.join(order[a], order[b])
         linked = np.flatnonzero(forest.root != np.arange(len(docs)))
         return pa.table({"a": docs[forest.root[linked]], "b": docs[linked]})
 
     return links
 
 
-def near_fingerprints(prints: DataFrame, max_bits: int = 2, subtree_prints: int = 1 << 16) -> DataFrame:
+def near_fingerprints(prints: DataFrame, max_bits: int = 2, task_prints: int = 1 << 16) -> DataFrame:
     """Links (a, b) that connect the documents of close fingerprints.
 
-    ``prints`` has distinct fingerprints (print) with their smallest document
-    (first_doc). The top levels of the trie are walked when dealing out, eight or as many as
-    leave about ``subtree_prints`` fingerprints below a node. A subtree also gets the
-    fingerprints of subtrees whose prefix differs in at most ``max_bits`` bits, from the
-    one with the smaller prefix only.
+    ``prints`` has distinct fingerprints (print) with their smallest document (first_doc). Each is copied once for
+    every piece, ``max_bits`` + 1 times, however many there are. A task gets the fingerprints of many values of a piece, about
+    ``task_prints``, or at least all that agree in it.
     """
     ship_package(prints.sparkSession)
-    *shares, n = prints.agg(*[F.avg(F.shiftright("print", b).bitwiseAND(1)).alias(str(b)) for b in range(64)], F.count("*")).first()
-    if not n:
-        return prints.select(F.col("first_doc").alias("a"), F.col("first_doc").alias("b"))
-    top_bits = max(8, (n // subtree_prints).bit_length())
-    # The trie reads the bits that divide these fingerprints best first.
-    bits = sorted(range(64), key=lambda b: (abs(shares[b] - 0.5), b))[:top_bits]
-    prefix = sum((F.shiftright("print", b).bitwiseAND(1) * (1 << i) for i, b in enumerate(bits)), F.lit(0))
-    masks = [m for m in range(1 << top_bits) if m.bit_count() <= max_bits]
-    dealt = (
-        prints.withColumn("prefix", prefix.cast("int"))
-        .withColumn("mask", F.explode(F.array(*map(F.lit, masks))))
-        .withColumn("subtree", F.col("prefix").bitwiseXOR(F.col("mask")))
-        .where("subtree >= prefix")
-        .select("subtree", "print", "first_doc", (F.col("mask") == 0).alias("home"))
-    )
-    return dealt.groupBy("subtree").applyInArrow(join_subtree(max_bits), "a bigint, b bigint")
+    width = 64 // (max_bits + 1)
+    shares = max(64, prints.count() // task_prints)
+    dealt = prints.select("print", "first_doc", F.explode(F.array(*map(F.lit, range(max_bits + 1)))).alias("piece"))
+    piece = F.expr(f"shiftrightunsigned(print, 64 - {width} - piece * {width})").bitwiseAND((1 << width) - 1)
+    share = F.pmod(F.xxhash64(piece), F.lit(shares))
+    return dealt.withColumn("share", share).groupBy("piece", "share").applyInArrow(join_tries(max_bits, width), "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
