@@ -8,6 +8,7 @@ from docfold.catalog import Catalog
 from docfold.operators import bulk, changes
 from docfold.operators import documents as docs
 from docfold.operators.changes import DEFAULT_MARK, Mark
+from docfold.operators.reach import edit_sketches, reach_by_day
 from docfold.session import materialize
 
 DEFAULT_INDEX = "movie_test"
@@ -99,3 +100,8 @@ def bulk_upsert_actions(
 ) -> DataFrame:
     """Bulk index action and document per affected film."""
     return bulk.upsert_actions(delta_documents(Catalog.read(spark, root), mark), index_name)
+
+
+def rebuild_forecast(spark: SparkSession, root: str, mark: Mark = DEFAULT_MARK) -> DataFrame:
+    """For each day after the mark, about how many films a run would rebuild if it took all edits up to then."""
+    return reach_by_day(edit_sketches(Catalog.read(spark, root), mark))

@@ -20,6 +20,7 @@ from docfold.operators import index as ix
 from docfold.operators.changes import DEFAULT_MARK, Mark
 from docfold.plans.changes import DEFAULT_INDEX, delta_documents
 from docfold.session import materialize, run_dir
+from docfold.sinks.bulk_files import BulkFiles
 from docfold.sinks.bulk_send import SpoolSender, send_bulk
 from docfold.sinks.ndjson import read_ndjson, write_ndjson
 from docfold.sinks.store import IndexStore
@@ -261,6 +262,15 @@ def bulk_export(
     return read_ndjson(spark, path).select("id", "action", "source")
 
 
+def bulk_files_export(spark: SparkSession, root: str, index_name: str = DEFAULT_INDEX, max_bytes: int = 5_000_000) -> DataFrame:
+    """Every film document as bulk index actions in files of bounded bytes that appeared together, read back from the files."""
+    path = f"{run_dir(spark, 'bulk_files_export')}/ndjson"
+    fresh = docs.to_index_form(docs.build_documents(Catalog.read(spark, root)))
+    spark.dataSource.register(BulkFiles)
+    bulk.upsert_actions(fresh, index_name).write.format("bulk_files").option("max_bytes", max_bytes).mode("append").save(path)
+    return read_ndjson(spark, path).select("id", "action", "source")
+
+
 def bulk_delete_actions(
     spark: SparkSession, root: str, index_name: str = DEFAULT_INDEX, max_actions_per_file: int = 10_000
 ) -> DataFrame:
