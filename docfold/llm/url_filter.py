@@ -75,10 +75,14 @@ def suffix_of(url: Column) -> Column:
 
 @dataclass
 class UrlModel:
-    """Trees and the label counts of frequent host suffixes; no trees if there was nothing to learn."""
+    """Trees and the label counts of frequent host suffixes; no trees if there was nothing to learn.
+
+    URLs are blocked from the chance ``block_from`` on; above 1 the trees block nothing.
+    """
 
     trees: GBTClassificationModel | None
     suffixes: DataFrame | None
+    block_from: float = 0.5
 
     def score(self, urls: DataFrame, url: str) -> DataFrame:
         """``urls`` with bad_chance, the chance that the URL deserves blocking."""
@@ -94,13 +98,30 @@ def _with_features(urls: DataFrame, url: str, suffixes: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(known)
 
 
+def choose_cut(judged: list[tuple[float, bool]], least_share: float, least_urls: int) -> float:
+    """The lowest chance from which on at least ``least_share`` of the judged URLs are bad; 2 if there is none."""
+    cut, bad = 2.0, 0
+    ordered = sorted(judged, reverse=True)
+    for n, (chance, is_bad) in enumerate(ordered, 1):
+        bad += is_bad
+        last_of_chance = n == len(ordered) or ordered[n][0] < chance
+        if last_of_chance and n >= least_urls and bad >= least_share * n:
+            cut = chance
+    return cut
+
+
 def fit_url_model(labelled: DataFrame, max_urls: int = 20_000, trees: int = 10, depth: int = 3) -> UrlModel:
     """Train on labelled URLs: url, and bad (true for those to block).
 
     Learns from at most ``max_urls`` of them, the same ones on every run; so the suffix table, which is sent
     to every executor, has at most that many rows. With labels of one kind only there is no model.
+
+    A fifth of them is kept out of training to choose from which chance on URLs are blocked: two thirds of those
+    blocked must be bad. Where the text of a URL tells nothing, the trees then block nothing.
     """
     sample = materialize(labelled.where("url is not null and bad is not null").orderBy(F.xxhash64("url"), "url", "bad").limit(max_urls))
+    kept_out = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
+    held, sample = sample.where(kept_out), sample.where(~kept_out)
     if sample.select("bad").distinct().count() < 2:
         return UrlModel(None, None)
     bad = F.col("bad").cast("double")
@@ -111,21 +132,24 @@ def fit_url_model(labelled: DataFrame, max_urls: int = 20_000, trees: int = 10,
         )
     )
     training = _with_features(sample, "url", suffixes).select("features", bad.alias("label"))
-    return UrlModel(GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.2, seed=7).fit(training), suffixes)
+    model = UrlModel(GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.2, seed=7).fit(training), suffixes)
+    judged = [(r.bad_chance, r.bad) for r in model.score(held, "url").select("bad_chance", "bad").collect()]
+    model.block_from = choose_cut(judged, least_share=2 / 3, least_urls=10)
+    return model
 
 
-def judge_urls(pages: DataFrame, rules: list[Rule], model: UrlModel, threshold: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: list[Rule], model: UrlModel) -> DataFrame:
     """Host, path, the rule that applies and a verdict for each page.
 
     ``pages`` has page_id and url; other columns are left out. The longest fitting rule decides. Where
-    none fits, a URL is blocked if the model gives it a chance of ``threshold`` or more to be
+    none fits, a URL is blocked if the model gives it a high enough chance to be
     bad. Null URLs and those without ``://`` have an empty host and path. Repeated rows stay.
     """
     rule = longest_rule(rules, F.col("host"), F.col("path"))
     parts = model.score(pages.select("page_id", "url"), "url").select(
         "page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "bad_chance"
     )
-    by_model = F.when(F.col("bad_chance") >= threshold, "block").otherwise("allow")
+    by_model = F.when(F.col("bad_chance") >= model.block_from, "block").otherwise("allow")
     return parts.withColumn("applied", rule).select(
         "page_id", "host", "path", "applied.rule", F.coalesce("applied.verdict", by_model).alias("verdict"), "bad_chance"
     )

@@ -11,7 +11,7 @@ from docfold.llm.graph_search import nearest_vectors
 from docfold.llm.jobs import URL_RULES
 from docfold.llm.line_quality import LineModel, fit_line_model, line_features, line_quality
 from docfold.llm.toxicity import FuzzyLexicon, edits_allowed, fit_toxicity, toxicity
-from docfold.llm.url_filter import Rule, UrlModel, fit_url_model, judge_urls
+from docfold.llm.url_filter import Rule, UrlModel, choose_cut, fit_url_model, judge_urls
 from docfold.llm.words import Words
 
 DOC = "doc_id bigint, text string"
@@ -203,6 +203,20 @@ def test_the_longest_of_many_rules_decides(table):
         assert (r.host, r.path, r.rule, r.verdict) == (host, path, best and best.host + best.path, best.verdict if best else "allow")
 
 
+def test_trees_block_nothing_where_urls_tell_nothing(table):
+    rng = random.Random(13)
+    urls = [(f"http://site{rng.randint(1, 9)}.org/{rng.randint(1, 999)}", rng.random() < 0.3) for _ in range(600)]
+    model = fit_url_model(table(urls, "url string, bad boolean"))
+    rows = judge_urls(table(list(enumerate(u for u, _ in urls)), "page_id bigint, url string"), [], model).collect()
+    assert sum(r.verdict == "block" for r in rows) <= 6
+
+
+def test_cut_is_the_lowest_that_is_right_often_enough():
+    judged = [(0.9, True), (0.8, True), (0.8, False), (0.7, True), (0.6, False), (0.5, False)]
+    assert choose_cut(judged, 0.7, 1) == 0.7 and choose_cut(judged, 0.9, 1) == 0.9
+    assert choose_cut(judged, 0.9, 3) == 2 and choose_cut([], 0.5, 1) == 2
+
+
 def test_no_url_no_verdict(table):
     assert judge_urls(table([], "page_id bigint, url string"), URL_RULES, UrlModel(None, None)).collect() == []
 
