@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docfold.sources.schemas import TABLES
 
+Bound = int | float | str | dt.datetime
+
 
 def table_path(root: str, name: str) -> str:
     """Where table ``name`` lies in a catalog folder."""
@@ -35,36 +39,43 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select([F.col(present[f.name.lower()]).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def range_conditions(column: str, lower: Bound, upper: Bound, parts: int) -> list[str]:
+    """SQL conditions that deal the values of a column into ``parts`` ranges; the outer ones are open and take in nulls."""
+    is_number = isinstance(lower, (int, float))
+    low, high = (lower, upper) if is_number else (dt.datetime.fromisoformat(str(b)) for b in (lower, upper))
+    cuts = [low + (high - low) * k / parts for k in range(1, parts)]
+    texts = [str(c) if is_number else f"'{c:%Y-%m-%d %H:%M:%S}'" for c in cuts]
+    if not texts:
+        return ["1 = 1"]
+    inner = [f"{column} >= {a} AND {column} < {b}" for a, b in zip(texts, texts[1:])]
+    return [f"{column} < {texts[0]} OR {column} IS NULL", *inner, f"{column} >= {texts[-1]}"]
+
+
 def read_jdbc(
     spark: SparkSession,
     url: str,
     table: str,
     schema: T.StructType,
     partition_column: str | None = None,
-    lower_bound: int | None = None,
-    upper_bound: int | None = None,
+    lower_bound: Bound | None = None,
+    upper_bound: Bound | None = None,
     num_partitions: int | None = None,
     properties: dict[str, str] | None = None,
 ) -> DataFrame:
     """Read a relational table in parallel over JDBC and conform it to ``schema``.
 
     With ``partition_column`` (a numeric, date or timestamp column) and bounds,
-    Spark issues ``num_partitions`` range queries at once instead of one
+    ``num_partitions`` range queries run at once instead of one
     cursor; filters on the result are pushed into each query's WHERE clause.
-    Spark then reads timestamps as instants, so the Java processes must run in the
-    session's time zone; otherwise wall-clock values arrive as they are.
+    From PostgreSQL, timestamps arrive as the wall-clock values they are, whatever the time zone of the Java
+    processes; for other databases these must run in UTC, as Spark reads their timestamps so.
     Credentials travel in ``properties`` and are never logged.
     """
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    for key, value in (properties or {}).items():
-        reader = reader.option(key, value)
+    options = {**(properties or {}), "preferTimestampNTZ": "true"}
+    whole = spark.read.jdbc(url, table, properties=options)
     if partition_column is None:
-        reader = reader.option("preferTimestampNTZ", "true")
-    else:
-        reader = (
-            reader.option("partitionColumn", partition_column)
-            .option("lowerBound", str(lower_bound))
-            .option("upperBound", str(upper_bound))
-            .option("numPartitions", str(num_partitions or 1))
-        )
-    return conform(reader.load(), schema)
+        return conform(whole, schema)
+    stored = {c.lower(): c for c in whole.columns}[partition_column.lower()]
+    quoted = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(stored)
+    ranges = range_conditions(quoted, lower_bound, upper_bound, num_partitions or 1)
+    return conform(spark.read.jdbc(url, table, predicates=ranges, properties=options), schema)

@@ -13,7 +13,7 @@ from docfold.sinks.bulk_send import send_bulk
 from docfold.sinks.ndjson import read_ndjson, write_ndjson
 from docfold.sources.bulk_responses import bulk_errors
 from docfold.sources.schemas import PERSON
-from docfold.sources.tables import read_jdbc
+from docfold.sources.tables import range_conditions, read_jdbc
 from tests.golden import write_catalog
 
 
@@ -118,6 +118,11 @@ def test_catalog_from_jdbc_gives_the_same_documents(spark, scratch):
         bounds=("2020-01-01 00:00:00", "2021-03-01 00:00:00"), num_partitions=3,
     )
     assert catalog.person_film.rdd.getNumPartitions() == 3
-    from_jdbc = sorted(docs.build_documents(catalog).collect())
     from_parquet = sorted(docs.build_documents(Catalog.read(spark, root)).collect())
-    assert from_jdbc == from_parquet
+    assert sorted(docs.build_documents(catalog).collect()) == from_parquet
+
+
+def test_ranges_take_in_every_value_once():
+    assert range_conditions("n", 0, 9, 3) == ["n < 3.0 OR n IS NULL", "n >= 3.0 AND n < 6.0", "n >= 6.0"]
+    assert range_conditions("at", "2021-01-01", "2021-01-03", 2) == ["at < '2021-01-02 00:00:00' OR at IS NULL", "at >= '2021-01-02 00:00:00'"]
+    assert range_conditions("n", 0, 9, 1) == ["1 = 1"]
