@@ -41,16 +41,24 @@ class Awkward(Exception):
 
 
 class Pieces(dict):
-    """Ids of strings seen lately, as little-endian 32-bit integers."""
+    """Ids of strings seen lately, as little-endian 32-bit integers.
+
+    When ``limit`` strings are held, they become the older ones, of which those seen again are taken over.
+    """
 
     def __init__(self, encode, limit: int):
         super().__init__()
         self.encode, self.limit = encode, limit
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
-        ids = self[piece] = self.encode(piece)
+        ids = self.older.pop(piece, None)
+        if ids is None:
+            ids = self.encode(piece)
+        self[piece] = ids
         return ids
 
 
@@ -95,7 +103,7 @@ class PrefixEncoder:
         self.fits: dict[int, bool] = {}
         self.memory = memory
         self.packed = [np.uint32(i).tobytes() for i in range(size)]
-        self.pieces = Pieces(self._encode_piece, memory)
+        self.pieces = Pieces(self._encode_piece, memory // 4)
         self.spaced = Pieces(self._encode_spaced, memory)
 
     def _seam_holds(self, a: int, b: int, whole: int | None = None) -> bool:
@@ -121,43 +129,51 @@ class PrefixEncoder:
                 b_until, b = made[b], parts[b][0]
 
     def _encode_piece(self, piece: str) -> bytes:
-        raw = piece.encode("utf-8", "surrogatepass").decode("latin-1")
-        last: list[int] = [-1] * (len(raw) + 1)
-        back = [0] * (len(raw) + 1)
-        fits = self.fits
+        raw = piece if piece.isascii() else piece.encode("utf-8", "surrogatepass").decode("latin-1")
+        # For the prefix that ends with each byte: its last token, and with which byte the prefix before that ends.
+        last, back = [-1] * len(raw), [-1] * len(raw)
+        known = self.fits.get
         for end, (token, length) in self.endings.iter(raw):
-            end += 1
-            start = end - length
-            if last[end] >= 0:
-                continue
-            before = last[start]
-            if start:
-                if before < 0:
-                    continue
-                pair = before << 20 | token
-                holds = fits.get(pair)
-                if holds is None:
-                    if len(fits) >= 4 * self.memory:
-                        fits.clear()
-                    holds = fits[pair] = self._seam_holds(before, token)
-                if not holds:
-                    continue
-            last[end], back[end] = token, start
-        ids, end = [], len(raw)
-        while end:
-            ids.append(self.packed[last[end]])
+            if last[end] < 0:
+                start = end - length
+                if start >= 0:
+                    before = last[start]
+                    if before < 0:
+                        continue
+                    holds = known(before << 20 | token)
+                    if holds is None:
+                        holds = self._remember_seam(before, token)
+                    if not holds:
+                        continue
+                    back[end] = start
+                last[end] = token
+        packed, end = self.packed, len(raw) - 1
+        ids = []
+        while end >= 0:
+            ids.append(packed[last[end]])
             end = back[end]
         ids.reverse()
         return b"".join(ids)
 
+    def _remember_seam(self, before: int, token: int) -> bool:
+        if len(self.fits) >= 4 * self.memory:
+            self.fits.clear()
+        holds = self.fits[before << 20 | token] = self._seam_holds(before, token)
+        return holds
+
     def _encode_spaced(self, word: str) -> bytes:
         """The ids of a space and what follows up to the next space.
 
         A single space between two other characters always begins a piece.
         """
+        if word.isascii() and word.isalpha():  # one piece, and remembered as this word
+            return self._encode_piece(" " + word)
         if not word or word[0].isspace() or word[-1].isspace():
             raise Awkward
-        return b"".join(map(self.pieces.__getitem__, SPLIT.findall(" " + word)))
+        first, *rest = SPLIT.findall(" " + word)
+        if not rest:
+            return self._encode_piece(first)
+        return self.spaced[first[1:]] + b"".join(map(self.pieces.__getitem__, rest))  # "word," shares what "word" gave
 
     def _encode_plain(self, text: str) -> bytes:
         first, *rest = text.split(" ")
