@@ -1,8 +1,9 @@
 """Find names that are spelt nearly alike, without comparing every two of them.
 
-A name becomes the set of its three-letter runs. Two sets can only be similar enough if they share one of their
-rarest runs: with a share of ``least`` in common, a set of n runs has one of its n - ceil(least * n) + 1 rarest in common with
-any partner. Names meet by these runs alone, which are rare by choice, and are then compared in full.
+A name becomes the set of its three-letter runs. Two sets can only be similar enough if they share some of their
+rarest runs: with a share of ``least`` in common, a set of n runs has k of its n - ceil(least * n) + k rarest in common with
+any partner, if similar sets share as many at all. Names meet by two such runs, as there are few runs but many pairs of them, and are
+then compared in full. Below a share of a half, where short names may have only one run in common, they meet by one.
 """
 
 from __future__ import annotations
@@ -52,15 +53,19 @@ def similar_names(names: DataFrame, least: float = 0.6) -> DataFrame:
     # The rarest runs first; equally common ones in one fixed order.
     ordered = counted.groupBy("name").agg(F.array_sort(F.collect_list(F.struct("names", "run"))).alias("runs"))
     size = F.size("runs")
-    rarest = F.slice("runs", 1, size - F.ceil(size * least - 1e-9).cast("int") + 1)
+    together = 2 if least > 0.5 else 1  # every word has two runs at least, so similar names then share two
+    rarest = F.slice("runs", 1, size - F.ceil(size * least - 1e-9).cast("int") + together)
     keyed = ordered.select("name", F.transform("runs", lambda r: r["run"]).alias("runs"), F.transform(rarest, lambda r: r["run"]).alias("rarest"))
-    one = keyed.select("name", "runs", "rarest", F.explode("rarest").alias("run"))
-    two = one.select(F.col("name").alias("other_name"), F.col("runs").alias("other_runs"), F.col("rarest").alias("other_rarest"), "run")
-    met = one.join(two, "run").where(
+    later = lambda run, i: F.transform(F.slice("rarest", i + 2, F.size("rarest")), lambda other: F.concat(run, other))
+    keys = F.flatten(F.transform("rarest", later)) if together == 2 else F.col("rarest")
+    one = keyed.select("name", "runs", "rarest", F.explode(keys).alias("key"))
+    two = one.select(F.col("name").alias("other_name"), F.col("runs").alias("other_runs"), F.col("rarest").alias("other_rarest"), "key")
+    shared = F.array_join(F.slice(F.array_intersect("rarest", "other_rarest"), 1, together), "")
+    met = one.join(two, "key").where(
         (F.col("name") < F.col("other_name"))
         & (F.size("runs") >= least * F.size("other_runs") - 1e-9)
         & (F.size("other_runs") >= least * F.size("runs") - 1e-9)
-        & (F.get(F.array_intersect("rarest", "other_rarest"), F.lit(0)) == F.col("run"))  # a pair that shares several meets once
+        & (shared == F.col("key"))  # names that share more meet once
     )
     both = F.size(F.array_intersect("runs", "other_runs"))
     pairs = met.select("name", "other_name", (both / (F.size("runs") + F.size("other_runs") - both)).alias("similarity"))
