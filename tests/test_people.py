@@ -38,6 +38,11 @@ def test_no_similar_pair_is_missed(spark):
         assert sorted(found) == sorted(plainly(names, least))
 
 
+def test_names_with_their_runs_stay_in_their_tasks(spark, scratch):
+    spark.createDataFrame([("Anna Lee",), ("Ann Lee",)], "name string").write.parquet(f"{scratch}/names")
+    assert "Broadcast" not in similar_names(spark.read.parquet(f"{scratch}/names"))._jdf.queryExecution().executedPlan().toString()
+
+
 def test_films_of_similar_names(spark, scratch):
     people = [(f"q{i}", first, last, OLD, OLD) for i, (first, last) in enumerate([("Ann", "Lee"), ("Anna", "Lee"), ("Ann", "Lee")])]
     catalog = Catalog.read(spark, write_catalog(os.path.join(scratch, "cat")))
